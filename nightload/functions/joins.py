@@ -1,0 +1,20 @@
+"""Join helpers: size-checked broadcast and null-key handling."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Lookups up to this many rows are broadcast to every task; beyond it the join is
+# left to the planner (shuffle join, split by adaptive execution when skewed).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The proof is a bounded count (``limit(max_rows + 1)``), so checking a large
+    table stops early instead of scanning it whole.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
