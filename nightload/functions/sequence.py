@@ -74,3 +74,32 @@ def running_sum(df: DataFrame, group: list[str], order: list[Column], weight: st
     offsets = totals.select("_pid", *group, F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"))
     return (local.join(offsets, ["_pid", *group])
                  .select(*cols, (F.col("_off") + F.col("_cum")).alias(out_col)))
+
+
+def rank_within(df: DataFrame, group: list[str], order_col: str, rank_col: str = "_rank",
+                next_col: str = "_next", partitions: int | None = None) -> DataFrame:
+    """1-based rank of each row within its group by ``order_col`` (nulls first), and the
+    next row's ``order_col`` value (null for the group's last row).
+
+    Like ``running_sum``, a hot group is spread over several range partitions: each
+    partition ranks its own slice, and a per-(partition, group) table supplies the
+    offset and the first value of the group's next slice.
+    """
+    cols = df.columns
+    local = _ranged(df, [*[F.col(g).asc() for g in group], F.col(order_col).asc_nulls_first()],
+                    partitions)
+    within = Window.partitionBy("_pid", *group).orderBy("_mid")
+    local = (local.withColumn("_r", F.row_number().over(within))
+                  .withColumn("_nx", F.lead(order_col).over(within))
+                  .withColumn("_is_last", F.lead("_mid").over(within).isNull()))
+    chunks = local.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_c"),
+                                               F.min_by(order_col, "_mid").alias("_first"))
+    across = Window.partitionBy(*group).orderBy("_pid")
+    chunks = chunks.select(
+        "_pid", *group,
+        F.coalesce(F.sum("_c").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.lead("_first").over(across).alias("_next_first"),
+        F.lead("_pid").over(across).isNotNull().alias("_has_next"))
+    j = local.join(chunks, ["_pid", *group])
+    nxt = F.when(F.col("_is_last"), F.when(F.col("_has_next"), F.col("_next_first"))).otherwise(F.col("_nx"))
+    return j.select(*cols, (F.col("_off") + F.col("_r")).cast("int").alias(rank_col), nxt.alias(next_col))
