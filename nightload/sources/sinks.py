@@ -9,6 +9,7 @@ replaces (dynamic partition overwrite) instead of duplicating.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -31,9 +32,15 @@ def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
            .write.mode("overwrite").partitionBy("run_id").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_run(spark, path, run_id)
+    return read_run(spark, path, run_id, df.schema)
 
 
-def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    """Rows of one run of a run-partitioned log (partition pruned at the scan)."""
-    return spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+def read_run(spark: SparkSession, path: str, run_id: str, schema=None) -> DataFrame:
+    """Rows of one run of a run-partitioned log (partition pruned at the scan).
+
+    With ``schema`` given, a run that wrote no rows reads back as an empty frame.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField("run_id", StringType())]))
+    return reader.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
