@@ -94,16 +94,23 @@ def _fold_sql(expr: str) -> str:
     return f"rtrim(strip_accents(replace(lower({expr}), 'ñ', '<enye>')), ' ')"
 
 
-def _upsert_sql() -> str:
-    text = cust.TRACKED_TEXT
+def _changed_sql() -> str:
+    """Whether master row ``m`` and cleaned feed row ``n`` differ in a tracked column."""
     diffs = []
     for c in cust.TRACKED:
         feed_c = "n.Nombre_y_Apellido" if c == "Nombre_Y_Apellido" else f"n.{c}"
-        if c in text:
+        if c in cust.TRACKED_TEXT:
             diffs.append(f"coalesce({_fold_sql('m.' + c)} <> {_fold_sql(feed_c)}, false)")
         else:
             diffs.append(f"coalesce(m.{c} <> {feed_c}, false)")
-    changed = " OR ".join(diffs)
+    return "(" + " OR ".join(diffs) + ")"
+
+
+CUSTOMER_CHANGED_SQL = _changed_sql()
+
+
+def _upsert_sql() -> str:
+    changed = CUSTOMER_CHANGED_SQL
     cols = []
     for c in cust.MASTER_COLUMNS[1:]:
         feed_c = "n.Nombre_y_Apellido" if c == "Nombre_Y_Apellido" else f"n.{c}"
