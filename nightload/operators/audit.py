@@ -26,20 +26,22 @@ def any_total_order(df: DataFrame) -> list[Column]:
 
 
 def running_row_count(before_rows, inserted: DataFrame, run: RunInfo,
-                      order: list[Column] | None = None, ts: Column | None = None) -> DataFrame:
+                      order: list[Column] | None = None, ts: Column | None = None,
+                      first_id: int = 1) -> DataFrame:
     """Table size after each inserted row: n rows onto b rows log b+1 .. b+n.
 
     ``before_rows`` is the size of the table before the inserts (an int or a scalar
     Column). ``order`` fixes which row is logged first (any total order by default);
-    ``ts`` overrides the log time per row (default: the run time).
+    ``ts`` overrides the log time per row (default: the run time); ids start at
+    ``first_id`` (to continue an existing log).
     """
     order = order or any_total_order(inserted)
-    numbered = consecutive_ids(inserted, order, "id_registro", start=1)
+    numbered = consecutive_ids(inserted, order, "id_registro", start=first_id)
     before = before_rows if isinstance(before_rows, Column) else F.lit(before_rows)
     stamp = ts if ts is not None else F.lit(run.ts).cast("timestamp_ntz")
     return numbered.select(
         "id_registro",
-        (before.cast("long") + F.col("id_registro")).alias("cantidadRegistros"),
+        (before.cast("long") + F.col("id_registro") - F.lit(first_id - 1)).alias("cantidadRegistros"),
         F.lit(run.user).alias("usuario"),
         stamp.cast("timestamp_ntz").alias("fecha_hora"))
 

@@ -82,18 +82,18 @@ def repair_quantities(lines: DataFrame, qty_col: str = "Cantidad") -> DataFrame:
 
 
 def group_stats(df: DataFrame, key: str = "IdProducto",
-                measures: tuple[str, ...] = ("Cantidad", "Precio")) -> DataFrame:
+                measures: tuple[str, ...] = ("Cantidad", "Precio"), by: tuple[str, ...] = ()) -> DataFrame:
     """Row count, mean and population standard deviation of each measure per key.
 
     One hash aggregate for all measures; partial aggregation before the shuffle keeps
     a hot key (one product on a large share of rows) from landing in one task.
-    Rows with a null key are left out.
+    Rows with a null key are left out. ``by`` adds grouping columns (e.g. the day).
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     for m in measures:
         v = F.col(m).cast("double")
         aggs += [F.avg(v).alias(f"{m}_mean"), F.stddev_pop(v).alias(f"{m}_std")]
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    return df.where(F.col(key).isNotNull()).groupBy(*by, key).agg(*aggs)
 
 
 def outlier_condition(value: Column, mean: Column, std: Column, n: Column,
@@ -109,20 +109,27 @@ def outlier_condition(value: Column, mean: Column, std: Column, n: Column,
 
 
 def screen_outliers(df: DataFrame, key: str = "IdProducto",
-                    measures: tuple[str, ...] = ("Cantidad", "Precio")) -> DataFrame:
+                    measures: tuple[str, ...] = ("Cantidad", "Precio"), by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``<measure>_outlier`` flags computed against per-key statistics of ``df``.
 
     Statistics are aggregated and joined back on the key (broadcast when the
     statistics table is proven small, else a shuffle join that adaptive execution
     splits on a hot key). A null key matches no statistics and is never flagged.
+    ``by`` computes the statistics separately per value of those columns.
     """
-    stats = broadcast_if_small(group_stats(df, key, measures).withColumnRenamed(key, "_k"))
-    joined = df.join(stats, df[key] == stats["_k"], "left")
+    stats = group_stats(df, key, measures, by)
+    stats = broadcast_if_small(stats.select(*[F.col(c).alias("_by_" + c) for c in by],
+                                            F.col(key).alias("_k"), *[c for c in stats.columns
+                                                                       if c not in (key, *by)]))
+    cond = df[key] == stats["_k"]
+    for c in by:
+        cond = cond & (df[c] == stats["_by_" + c])
+    joined = df.join(stats, cond, "left")
     for m in measures:
         joined = joined.withColumn(
             f"{m}_outlier",
             outlier_condition(F.col(m), F.col(f"{m}_mean"), F.col(f"{m}_std"), F.col("n")))
-    drop = ["_k", "n"] + [f"{m}_{s}" for m in measures for s in ("mean", "std")]
+    drop = ["_k", "n", *["_by_" + c for c in by]] + [f"{m}_{s}" for m in measures for s in ("mean", "std")]
     return joined.drop(*drop)
 
 
@@ -184,6 +191,24 @@ class SalesLoad:
         return missing.unionByName(qty).unionByName(price)
 
 
+def repair_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Price and quantity repair of feed lines (keeps the raw quantity text)."""
+    lines = lines.withColumn("Cantidad_raw", F.col("Cantidad"))
+    return repair_quantities(repair_prices(lines, products))
+
+
+def screen_repaired(repaired: DataFrame, by: tuple[str, ...] = ()) -> SalesLoad:
+    """Reject unparseable lines, screen the accepted ones and flag sales."""
+    ok = F.col("price_ok") & F.col("qty_ok")
+    accepted = screen_outliers(repaired.where(ok), by=by)
+    rejected = (repaired.where(~ok)
+                .withColumn("Cantidad_outlier", F.lit(False))
+                .withColumn("Precio_outlier", F.lit(False)))
+    flagged = sale_outlier_flag(accepted).unionByName(
+        rejected.withColumn("Outlier", F.lit(None).cast("tinyint")))
+    return SalesLoad(flagged)
+
+
 def load_new_sales(feed: DataFrame, loaded: DataFrame, products: DataFrame) -> SalesLoad:
     """Unseen feed lines, repaired and screened, ready to append.
 
@@ -193,13 +218,24 @@ def load_new_sales(feed: DataFrame, loaded: DataFrame, products: DataFrame) -> S
     flags; sale-level ``Outlier``; employee key composed on the loaded rows only.
     """
     fresh = new_rows(feed.select(*FEED_COLUMNS), loaded)
-    fresh = fresh.withColumn("Cantidad_raw", F.col("Cantidad"))
-    repaired = repair_quantities(repair_prices(fresh, products))
+    return screen_repaired(repair_lines(fresh, products))
+
+
+def load_by_day(feed: DataFrame, loaded: DataFrame, products: DataFrame,
+                day: str = "Fecha", key: str = "IdVenta") -> SalesLoad:
+    """The sales load applied to each day's lines in ascending day order, in one pass.
+
+    Equivalent to running ``load_new_sales`` once per day, oldest first, each run
+    seeing the sales appended by the earlier ones: a key not yet loaded is new on
+    every day up to the first day on which one of its lines is accepted, and only
+    that day's lines append it. Statistics are computed per day.
+    """
+    fresh = new_rows(feed.select(*FEED_COLUMNS), loaded, key)
+    repaired = repair_lines(fresh, products)
     ok = F.col("price_ok") & F.col("qty_ok")
-    accepted = screen_outliers(repaired.where(ok))
-    rejected = (repaired.where(~ok)
-                .withColumn("Cantidad_outlier", F.lit(False))
-                .withColumn("Precio_outlier", F.lit(False)))
-    flagged = sale_outlier_flag(accepted).unionByName(
-        rejected.withColumn("Outlier", F.lit(None).cast("tinyint")))
-    return SalesLoad(flagged)
+    first_ok = (repaired.where(ok & F.col(key).isNotNull()).groupBy(key)
+                        .agg(F.min(day).alias("_first_ok")))
+    keyed = repaired.where(F.col(key).isNotNull()).join(first_ok, key, "left")
+    keyed = keyed.where(F.col("_first_ok").isNull() | (F.col(day) <= F.col("_first_ok"))).drop("_first_ok")
+    lines = keyed.unionByName(repaired.where(F.col(key).isNull()))
+    return screen_repaired(lines, by=(day,))
