@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from nightload.functions.joins import broadcast_if_small
 from nightload.functions.numbers import (
     parse_price, parse_quantity, price_ok, quantity_missing, quantity_ok,
 )
@@ -60,9 +59,8 @@ def repair_prices(lines: DataFrame, products: DataFrame, price_col: str = "Preci
     catalogue price was taken) and replaces ``Precio`` by decimal(15,3): blank is 0,
     a zero takes the catalogue price when the product has a non-null one.
     """
-    catalogue = broadcast_if_small(
-        products.select(F.col(product_col).alias("_pid"), F.col(price_col).alias("_cat_price"))
-                .where(F.col("_cat_price").isNotNull()))
+    catalogue = (products.select(F.col(product_col).alias("_pid"), F.col(price_col).alias("_cat_price"))
+                         .where(F.col("_cat_price").isNotNull()))
     parsed = (lines.withColumn("Precio_raw", F.col(price_col))
                    .withColumn("price_ok", price_ok(price_col))
                    .withColumn(price_col, parse_price(price_col)))
@@ -112,15 +110,15 @@ def screen_outliers(df: DataFrame, key: str = "IdProducto",
                     measures: tuple[str, ...] = ("Cantidad", "Precio"), by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``<measure>_outlier`` flags computed against per-key statistics of ``df``.
 
-    Statistics are aggregated and joined back on the key (broadcast when the
-    statistics table is proven small, else a shuffle join that adaptive execution
-    splits on a hot key). A null key matches no statistics and is never flagged.
+    Statistics are aggregated and joined back on the key. Their size is only known
+    once aggregated, so the join strategy is left to adaptive execution: it
+    broadcasts the statistics when their measured size is small and otherwise keeps
+    a shuffle join, splitting a hot key's partition. A null key is never flagged.
     ``by`` computes the statistics separately per value of those columns.
     """
     stats = group_stats(df, key, measures, by)
-    stats = broadcast_if_small(stats.select(*[F.col(c).alias("_by_" + c) for c in by],
-                                            F.col(key).alias("_k"), *[c for c in stats.columns
-                                                                       if c not in (key, *by)]))
+    stats = stats.select(*[F.col(c).alias("_by_" + c) for c in by], F.col(key).alias("_k"),
+                         *[c for c in stats.columns if c not in (key, *by)])
     cond = df[key] == stats["_k"]
     for c in by:
         cond = cond & (df[c] == stats["_by_" + c])
@@ -136,13 +134,18 @@ def screen_outliers(df: DataFrame, key: str = "IdProducto",
 def sale_outlier_flag(df: DataFrame, key: str = "IdVenta") -> DataFrame:
     """``Outlier`` = 0 when any row with the same non-null sale key has an outlier value.
 
-    Each null-key row is its own group, so null keys never form one hot window group.
+    Only the keys of outlying rows are collected (few, by the nature of outliers) and
+    joined back, so the sales themselves are not shuffled by key; adaptive execution
+    broadcasts the key set when it is measured small. A null key only sees its own row.
     """
     row_flag = F.col("Cantidad_outlier") | F.col("Precio_outlier")
-    group = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
-    w = Window.partitionBy(F.col(key), group)
-    any_outlier = F.max(row_flag.cast("int")).over(w)
-    return df.withColumn("Outlier", (F.lit(1) - any_outlier).cast("tinyint"))
+    flagged_keys = (df.where(row_flag & F.col(key).isNotNull())
+                      .select(F.col(key).alias("_flagged_key")).distinct()
+                      .withColumn("_key_flagged", F.lit(True)))
+    joined = df.join(flagged_keys, df[key] == flagged_keys["_flagged_key"], "left")
+    any_outlier = row_flag | F.coalesce(F.col("_key_flagged"), F.lit(False))
+    return (joined.withColumn("Outlier", F.when(any_outlier, 0).otherwise(1).cast("tinyint"))
+                  .drop("_flagged_key", "_key_flagged"))
 
 
 def compose_employee_key(df: DataFrame, branch: str = "IdSucursal", code: str = "IdEmpleado",
@@ -209,16 +212,23 @@ def screen_repaired(repaired: DataFrame, by: tuple[str, ...] = ()) -> SalesLoad:
     return SalesLoad(flagged)
 
 
-def load_new_sales(feed: DataFrame, loaded: DataFrame, products: DataFrame) -> SalesLoad:
+def load_new_sales(feed: DataFrame, loaded: DataFrame, products: DataFrame,
+                   materialize=None) -> SalesLoad:
     """Unseen feed lines, repaired and screened, ready to append.
 
     Steps: new lines by key; price retyped and imputed from the catalogue; quantity
     retyped (missing is 1); unparseable lines rejected; per-product mean and
     population deviation of quantity and price over today's accepted lines; outlier
     flags; sale-level ``Outlier``; employee key composed on the loaded rows only.
+    ``materialize`` (e.g. write and read back) is applied to the repaired lines,
+    which the statistics and the flags both read: the anti-join against the loaded
+    sales then runs once instead of once per use.
     """
     fresh = new_rows(feed.select(*FEED_COLUMNS), loaded)
-    return screen_repaired(repair_lines(fresh, products))
+    repaired = repair_lines(fresh, products)
+    if materialize is not None:
+        repaired = materialize(repaired)
+    return screen_repaired(repaired)
 
 
 def load_by_day(feed: DataFrame, loaded: DataFrame, products: DataFrame,

@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from nightload.functions.joins import broadcast_if_small
 from nightload.functions.sequence import consecutive_ids
 
 
@@ -64,7 +63,7 @@ def sample_triples(customers: DataFrame, products: DataFrame, employees: DataFra
     kept = kept.select(F.col("key").alias(key),
                        F.floor(F.col("cell") / F.lit(n_emp)).cast("long").alias("_pidx"),
                        (F.col("cell") % F.lit(n_emp)).cast("long").alias("_eidx"))
-    return (kept.join(broadcast_if_small(prod), "_pidx").join(broadcast_if_small(emp), "_eidx")
+    return (kept.join(prod, "_pidx").join(emp, "_eidx")
                 .drop("_pidx", "_eidx"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nightload.functions.dates import date_key, year_range
-from nightload.functions.joins import broadcast_if_small
 from nightload.functions.text import PRICE_PATTERN, matches
 from nightload.operators import reports
 from nightload.operators.quality import history_outliers as screen_history
@@ -160,7 +159,7 @@ def load_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines dated after the last loaded date, with the calendar's year and month."""
     t = tables(spark, tables_dir)
     last = t.venta.agg(F.max("Fecha")).scalar()
-    cal = broadcast_if_small(t.calendario.select(F.col("fecha").alias("Fecha"), "anio", "mes"))
+    cal = t.calendario.select(F.col("fecha").alias("Fecha"), "anio", "mes")
     fresh = t.venta_novedades.where(last.isNull() | (F.col("Fecha") > last))
     return fresh.join(cal, "Fecha").select(*FEED_COLUMNS, "anio", "mes")
 
@@ -203,7 +202,7 @@ def run_initial_fact_load(spark: SparkSession, tables_dir: str, run: RunInfo = D
     """
     out_dir = out_dir or output_dir(spark, tables_dir, "fact_inicial")
     t = tables(spark, tables_dir)
-    cal = broadcast_if_small(t.calendario.select(F.col("fecha").alias("Fecha"), "anio"))
+    cal = t.calendario.select(F.col("fecha").alias("Fecha"), "anio")
     sales = t.venta.select("IdVenta", "Fecha", "IdSucursal", "IdProducto", "Precio", "Cantidad")
     fid = date_key("Fecha")
     fact = sales.join(cal, "Fecha").select(
