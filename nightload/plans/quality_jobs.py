@@ -301,12 +301,19 @@ def functional_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_day(spark: SparkSession, tables_dir: str,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Feed lines and estimated distinct customers per sale date (HyperLogLog++)."""
+                                     lg_config_k: int = 16) -> DataFrame:
+    """Feed lines and estimated distinct customers per sale date.
+
+    A mergeable HyperLogLog sketch per date (Apache DataSketches): partial sketches
+    are built before the shuffle, so a hot customer or a busy day costs no more than
+    a sketch. Small cardinalities are kept as exact hash lists inside the sketch, and
+    with 2^16 buckets the relative standard error of large ones is about 0.4 %.
+    """
     feed = tables(spark, tables_dir).venta_novedades
+    sketch = F.hll_sketch_agg("IdCliente", lg_config_k)
     return feed.groupBy("Fecha").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("IdCliente", rsd).cast("double").alias("customers_est"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("customers_est"))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
