@@ -41,7 +41,7 @@ _TS = "TIMESTAMP '2021-01-01 00:00:00'"
 _FACT_SELECT = ", ".join(FACT_COLUMNS)
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 FACT_RELOAD_SQL = f"""

@@ -9,7 +9,7 @@ from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, tables
 from nightload.sources.sinks import write_snapshot
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). Text "folded" for the Spanish case- and accent-blind
+# Expected results as SQL (DuckDB). Text "folded" for the Spanish case- and accent-blind
 # comparison: lower-case, ñ protected from accent stripping, trailing spaces cut.
 # ---------------------------------------------------------------------------
 

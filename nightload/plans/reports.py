@@ -19,7 +19,7 @@ CUSTOMER_FEED_COLUMNS = ["ID", "Provincia", "Nombre_y_Apellido", "Domicilio", "T
                          "col10"]
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 DAILY_SALES_COUNTS_SQL = "SELECT Fecha, count(*) AS rows FROM venta GROUP BY Fecha"

@@ -24,15 +24,10 @@ def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
     Only that run's partition is replaced, so writing the same run twice leaves one
     copy while other runs' rows stay. Returns this run's rows as read back.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("run_id", F.lit(run_id))
-           .write.mode("overwrite").partitionBy("run_id").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_run(spark, path, run_id, df.schema)
+    (df.withColumn("run_id", F.lit(run_id))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("run_id").parquet(path))
+    return read_run(df.sparkSession, path, run_id, df.schema)
 
 
 def read_run(spark: SparkSession, path: str, run_id: str, schema=None) -> DataFrame:
