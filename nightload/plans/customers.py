@@ -211,3 +211,33 @@ def customer_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     new = cust.as_master_rows(_cleaned(spark, tables_dir))
     return cust.snapshot_diff(t.cliente, new, "IdCliente", cust.TRACKED)
+
+
+# Distance from the locality beyond which a customer's coordinates are reported.
+DRIFT_KM = 50.0
+
+CUSTOMER_COORDINATE_DRIFT_SQL = f"""
+WITH {CLEAN_CUSTOMER_FEED_CTE},
+d AS (
+    SELECT c.ID, c.IdLocalidad, c.Latitud, c.Longitud, l.Latitud AS loc_lat, l.Longitud AS loc_lon,
+        round(2 * 6371.0 * asin(sqrt(
+            pow(sin((radians(l.Latitud::DOUBLE) - radians(c.Latitud::DOUBLE)) / 2), 2)
+            + cos(radians(c.Latitud::DOUBLE)) * cos(radians(l.Latitud::DOUBLE))
+              * pow(sin((radians(l.Longitud::DOUBLE) - radians(c.Longitud::DOUBLE)) / 2), 2))), 3)
+            AS distance_km
+    FROM cleaned c JOIN localidad l ON l.IdLocalidad = c.IdLocalidad
+    WHERE c.IdLocalidad <> 0 AND c.Latitud <> 0 AND c.Longitud <> 0
+      AND l.Latitud <> 0 AND l.Longitud <> 0
+)
+SELECT * FROM d WHERE distance_km > {DRIFT_KM}
+"""
+
+
+def customer_coordinate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed customers placed more than 50 km from their locality: likely a wrong
+    locality mapping, or coordinates swapped or mistyped in a way the latitude rule
+    does not catch.
+    """
+    t = tables(spark, tables_dir)
+    drift = cust.coordinate_drift(_cleaned(spark, tables_dir), t.localidad, DRIFT_KM)
+    return drift.select("ID", "IdLocalidad", "Latitud", "Longitud", "loc_lat", "loc_lon", "distance_km")

@@ -201,3 +201,17 @@ def test_student_message(spark):
 def test_whole_months(spark, start, end, months):
     df = spark.createDataFrame([(start, end)], "a date, b date")
     assert df.select(whole_months("a", "b")).first()[0] == months
+
+
+def test_coordinate_drift(spark):
+    # Made-up customers: one at its locality, one about 111 km north, one unmapped.
+    localities = spark.createDataFrame(
+        [(10, "X", "Y", Decimal("-33.0"), Decimal("-64.0"))],
+        "IdLocalidad int, Localidad string, Provincia string, Latitud decimal(13,10), Longitud decimal(13,10)")
+    cleaned = spark.createDataFrame(
+        [(1, 10, Decimal("-33.01"), Decimal("-64.0")), (2, 10, Decimal("-32.0"), Decimal("-64.0")),
+         (3, 0, Decimal("-10.0"), Decimal("-10.0"))],
+        "ID long, IdLocalidad int, Latitud decimal(13,10), Longitud decimal(13,10)")
+    out = customers.coordinate_drift(cleaned, localities, 50.0).collect()
+    assert [r.ID for r in out] == [2]
+    assert abs(out[0].distance_km - 111.195) < 0.01
