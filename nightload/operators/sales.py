@@ -51,6 +51,19 @@ def new_rows(feed: DataFrame, loaded: DataFrame, key: str = "IdVenta") -> DataFr
     return keyed.unionByName(feed.where(F.col(key).isNull()))
 
 
+def new_rows_of_batch(batch: DataFrame, loaded: DataFrame, key: str = "IdVenta") -> DataFrame:
+    """``new_rows`` for a small batch against a large history.
+
+    The batch's distinct keys are looked up in the history with a semi-join whose
+    small side (the batch keys) the planner broadcasts, so the history is only
+    scanned, never shuffled; the anti-join is then between two batch-sized frames.
+    """
+    keyed = batch.where(F.col(key).isNotNull())
+    batch_keys = keyed.select(key).distinct()
+    seen = loaded.select(key).where(F.col(key).isNotNull()).join(batch_keys, key, "left_semi").distinct()
+    return keyed.join(seen, key, "left_anti").unionByName(batch.where(F.col(key).isNull()))
+
+
 def repair_prices(lines: DataFrame, products: DataFrame, price_col: str = "Precio",
                   product_col: str = "IdProducto") -> DataFrame:
     """Retype text prices and impute zero prices from the product catalogue.
@@ -232,16 +245,22 @@ def load_new_sales(feed: DataFrame, loaded: DataFrame, products: DataFrame,
 
 
 def load_by_day(feed: DataFrame, loaded: DataFrame, products: DataFrame,
-                day: str = "Fecha", key: str = "IdVenta") -> SalesLoad:
+                day: str = "Fecha", key: str = "IdVenta", small_batch: bool = False,
+                materialize=None) -> SalesLoad:
     """The sales load applied to each day's lines in ascending day order, in one pass.
 
     Equivalent to running ``load_new_sales`` once per day, oldest first, each run
     seeing the sales appended by the earlier ones: a key not yet loaded is new on
     every day up to the first day on which one of its lines is accepted, and only
-    that day's lines append it. Statistics are computed per day.
+    that day's lines append it. Statistics are computed per day. ``small_batch``
+    looks the batch's keys up in a large ``loaded`` (see ``new_rows_of_batch``);
+    ``materialize`` is applied to the repaired lines, which are read three times.
     """
-    fresh = new_rows(feed.select(*FEED_COLUMNS), loaded, key)
+    pick = new_rows_of_batch if small_batch else new_rows
+    fresh = pick(feed.select(*FEED_COLUMNS), loaded, key)
     repaired = repair_lines(fresh, products)
+    if materialize is not None:
+        repaired = materialize(repaired)
     ok = F.col("price_ok") & F.col("qty_ok")
     first_ok = (repaired.where(ok & F.col(key).isNotNull()).groupBy(key)
                         .agg(F.min(day).alias("_first_ok")))

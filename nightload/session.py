@@ -70,4 +70,5 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 def source_tag(path: str) -> str:
     """Short stable tag for an input folder, to keep outputs of different inputs apart."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:10]
+    name = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(name.encode()).hexdigest()[:10]
