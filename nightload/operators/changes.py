@@ -68,3 +68,36 @@ def customer_history(snapshot: DataFrame, log: DataFrame, key: str = "IdCliente"
     versions = rank_within(base.unionByName(changes), [key], "seq_from", "version", "seq_to")
     return versions.select(key, "version", "seq_from", "seq_to",
                            F.col("seq_to").isNull().alias("is_current"), "deleted", *LOG_VALUES)
+
+
+def diff_as_change_log(old: DataFrame, new: DataFrame, run, key: str = "IdCliente",
+                       first_seq: int = 1) -> DataFrame:
+    """Change-log entries that turn snapshot ``old`` into snapshot ``new``.
+
+    One entry per key inserted ('I'), deleted ('D') or changed in any replayed column
+    ('U'; comparison is exact and null-safe), carrying the new values, the new
+    modification date as ``changed_at`` and user as ``usuario`` (the run's for
+    deletes). Entries get consecutive ``seq`` from ``first_seq`` in key order, so
+    ``apply_change_log(old, diff_as_change_log(old, new))`` rebuilds ``new``.
+    """
+    from nightload.functions.sequence import consecutive_ids
+    cols = STATE_COLUMNS[1:]
+    o = old.select(F.col(key).alias("_ko"), *[F.col(c).alias("o_" + c) for c in cols])
+    n = new.select(F.col(key).alias("_kn"), *[F.col(c).alias("n_" + c) for c in cols])
+    j = o.join(n, F.col("_ko") == F.col("_kn"), "full_outer")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col("o_" + c).eqNullSafe(F.col("n_" + c))
+    op = (F.when(F.col("_ko").isNull(), F.lit("I"))
+           .when(F.col("_kn").isNull(), F.lit("D"))
+           .when(~same, F.lit("U")))
+    deleted = F.col("_kn").isNull()
+    entries = j.select(
+        F.coalesce(F.col("_ko"), F.col("_kn")).alias(key), op.alias("op"),
+        F.when(deleted, F.lit(run.ts)).otherwise(F.col("n_Fecha_Ultima_Modificacion"))
+         .cast("timestamp_ntz").alias("changed_at"),
+        *[F.col("n_" + c).alias(c) for c in LOG_VALUES],
+        F.when(deleted, F.lit(run.user)).otherwise(F.col("n_Usuario_Ultima_Modificacion")).alias("usuario"),
+    ).where(F.col("op").isNotNull())
+    numbered = consecutive_ids(entries, [F.col(key).asc()], "seq", start=first_seq)
+    return numbered.select("seq", key, "op", "changed_at", *LOG_VALUES, "usuario")
