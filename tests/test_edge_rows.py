@@ -215,3 +215,12 @@ def test_coordinate_drift(spark):
     out = customers.coordinate_drift(cleaned, localities, 50.0).collect()
     assert [r.ID for r in out] == [2]
     assert abs(out[0].distance_km - 111.195) < 0.01
+
+
+def test_tenure_months_sql_function(spark):
+    from nightload.functions.sql_functions import register_sql_functions
+    register_sql_functions(spark)
+    got = spark.sql("SELECT tenure_months(DATE'2018-05-05', DATE'2021-01-01') AS a, "
+                    "tenure_months(DATE'2021-01-31', DATE'2021-02-28') AS b, "
+                    "tenure_months(NULL, DATE'2021-01-01') AS c").first()
+    assert (got.a, got.b, got.c) == (31, 0, None)
