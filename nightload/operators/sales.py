@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from nightload.functions.numbers import (
     parse_price, parse_quantity, price_ok, quantity_missing, quantity_ok,
 )
+from nightload.session import checkpointed
 from nightload.sources.schemas import MONEY
 
 FEED_COLUMNS = ["IdVenta", "Fecha", "Fecha_Entrega", "IdCanal", "IdCliente", "IdSucursal",
@@ -226,16 +227,17 @@ def screen_repaired(repaired: DataFrame, by: tuple[str, ...] = ()) -> SalesLoad:
 
 
 def load_new_sales(feed: DataFrame, loaded: DataFrame, products: DataFrame,
-                   materialize=None) -> SalesLoad:
+                   materialize=checkpointed) -> SalesLoad:
     """Unseen feed lines, repaired and screened, ready to append.
 
     Steps: new lines by key; price retyped and imputed from the catalogue; quantity
     retyped (missing is 1); unparseable lines rejected; per-product mean and
     population deviation of quantity and price over today's accepted lines; outlier
     flags; sale-level ``Outlier``; employee key composed on the loaded rows only.
-    ``materialize`` (e.g. write and read back) is applied to the repaired lines,
-    which the statistics and the flags both read: the anti-join against the loaded
-    sales then runs once instead of once per use.
+    ``materialize`` (by default a checkpoint; a job may write a staging table
+    instead, or pass None) is applied to the repaired lines, which the statistics,
+    the flagged keys and the rows all read: the anti-join against the loaded sales
+    then runs once instead of once per use.
     """
     fresh = new_rows(feed.select(*FEED_COLUMNS), loaded)
     repaired = repair_lines(fresh, products)
@@ -246,7 +248,7 @@ def load_new_sales(feed: DataFrame, loaded: DataFrame, products: DataFrame,
 
 def load_by_day(feed: DataFrame, loaded: DataFrame, products: DataFrame,
                 day: str = "Fecha", key: str = "IdVenta", small_batch: bool = False,
-                materialize=None) -> SalesLoad:
+                materialize=checkpointed) -> SalesLoad:
     """The sales load applied to each day's lines in ascending day order, in one pass.
 
     Equivalent to running ``load_new_sales`` once per day, oldest first, each run

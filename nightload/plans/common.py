@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from nightload.run import DEFAULT_RUN, RunInfo
-from nightload.session import ensure_checkpoint_dir, source_tag, work_dir
+from nightload.session import checkpointed, source_tag, work_dir
 from nightload.sources.tables import Tables
 
 
@@ -18,10 +18,4 @@ def output_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     return work_dir(spark, "warehouse", source_tag(tables_dir), job)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 __all__ = ["tables", "output_dir", "checkpointed", "DEFAULT_RUN", "RunInfo"]
