@@ -50,24 +50,47 @@ def apply_change_log(snapshot: DataFrame, log: DataFrame, key: str = "IdCliente"
     return j.where(~has_entry | (F.col("_op") != "D")).select(*out)
 
 
+def initial_history(snapshot: DataFrame, key: str = "IdCliente") -> DataFrame:
+    """A history table holding each snapshot row as version 1 (no log position yet)."""
+    return snapshot.select(key, F.lit(1).alias("version"), F.lit(None).cast("long").alias("seq_from"),
+                           F.lit(None).cast("long").alias("seq_to"), F.lit(True).alias("is_current"),
+                           F.lit(False).alias("deleted"), *LOG_VALUES)
+
+
+def keep_history(history: DataFrame, log: DataFrame, key: str = "IdCliente",
+                 seq: str = "seq") -> DataFrame:
+    """Add the versions of new log entries to a history table, closing superseded ones.
+
+    Customers without new entries keep their rows untouched. For the others, their
+    existing versions and the new entries (a redelivered entry counts once, and a late
+    one is placed by its log position) are ranked again by position: ``version``
+    numbers them, ``seq_to`` is the next version's ``seq_from`` and only the last is
+    current. Delete entries become versions with ``deleted`` set and null values.
+    Ranking is range-partitioned, so one customer with a huge log spans several tasks.
+    """
+    is_delete = F.col("op") == "D"
+    entries = log.dropDuplicates([seq]).select(
+        key, F.col(seq).cast("long").alias("seq_from"), is_delete.alias("deleted"),
+        *[F.when(is_delete, F.lit(None).cast(log.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+          for c in LOG_VALUES])
+    touched = entries.select(key).distinct()
+    kept = history.join(touched, key, "left_anti")
+    earlier = history.join(touched, key, "left_semi").select(key, "seq_from", "deleted", *LOG_VALUES)
+    merged = earlier.unionByName(entries).dropDuplicates([key, "seq_from"])
+    ranked = rank_within(merged, [key], "seq_from", "version", "seq_to")
+    rebuilt = ranked.select(key, "version", "seq_from", "seq_to",
+                            F.col("seq_to").isNull().alias("is_current"), "deleted", *LOG_VALUES)
+    return kept.select(*HISTORY_COLUMNS).unionByName(rebuilt.select(*HISTORY_COLUMNS))
+
+
 def customer_history(snapshot: DataFrame, log: DataFrame, key: str = "IdCliente",
                      seq: str = "seq") -> DataFrame:
     """Every version of each customer with its validity range in log positions.
 
     Version 1 is the snapshot row (``seq_from`` null); then one version per distinct
     log entry in ascending ``seq``. ``seq_to`` is the next version's ``seq_from``.
-    Ranking is range-partitioned, so a customer with a huge log is split across tasks.
     """
-    base = snapshot.select(key, F.lit(None).cast("long").alias("seq_from"),
-                           F.lit(False).alias("deleted"), *LOG_VALUES)
-    entries = log.dropDuplicates([seq])
-    is_delete = F.col("op") == "D"
-    changes = entries.select(key, F.col(seq).alias("seq_from"), is_delete.alias("deleted"),
-                             *[F.when(is_delete, F.lit(None).cast(entries.schema[c].dataType))
-                                .otherwise(F.col(c)).alias(c) for c in LOG_VALUES])
-    versions = rank_within(base.unionByName(changes), [key], "seq_from", "version", "seq_to")
-    return versions.select(key, "version", "seq_from", "seq_to",
-                           F.col("seq_to").isNull().alias("is_current"), "deleted", *LOG_VALUES)
+    return keep_history(initial_history(snapshot, key), log, key, seq)
 
 
 def diff_as_change_log(old: DataFrame, new: DataFrame, run, key: str = "IdCliente",

@@ -39,3 +39,13 @@ def test_replay_ignores_storage_order_and_repeats(spark, data_dir):
     shuffled = log.unionByName(log.limit(40)).repartition(5).orderBy(F.rand(3))
     assert rows_of_spark(changes.apply_change_log(t.cliente, shuffled)) == \
         rows_of_spark(changes.apply_change_log(t.cliente, log))
+
+
+def test_history_kept_in_two_steps_equals_one_step(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    log = t.cliente_cambios
+    first = log.where(F.abs(F.xxhash64("seq")) % 3 != 0)
+    late = log.where(F.abs(F.xxhash64("seq")) % 3 == 0).unionByName(log.limit(30))
+    step1 = changes.keep_history(changes.initial_history(t.cliente), first)
+    step2 = changes.keep_history(step1, late)
+    assert rows_of_spark(step2) == rows_of_spark(changes.customer_history(t.cliente, log))
