@@ -66,3 +66,10 @@ def differs_folded(a, b) -> Column:
 def differs(a, b) -> Column:
     """``a <> b`` with SQL semantics: a null on either side is never a difference."""
     return F.coalesce(col_of(a) != col_of(b), F.lit(False))
+
+
+def differs_null_safe(a, b, fold: bool = False) -> Column:
+    """``a`` and ``b`` differ, null counting as a value (null vs null is equal)."""
+    if fold:
+        return ~folded(a).eqNullSafe(folded(b))
+    return ~col_of(a).eqNullSafe(col_of(b))

@@ -224,3 +224,25 @@ def test_tenure_months_sql_function(spark):
                     "tenure_months(DATE'2021-01-31', DATE'2021-02-28') AS b, "
                     "tenure_months(NULL, DATE'2021-01-01') AS c").first()
     assert (got.a, got.b, got.c) == (31, 0, None)
+
+
+def test_null_safe_change_detection(spark):
+    master = _master(spark, [_mrow(1, phone=None), _mrow(2, phone=None, edad="41"), _mrow(3)])
+    incoming = _master(spark, [_mrow(1, phone="555"), _mrow(2, phone="555", edad="45"), _mrow(3)])
+    plain = {r.IdCliente for r in customers.detect_changes(master, incoming).collect()}
+    safe = {r.IdCliente: r for r in customers.detect_changes(master, incoming, null_safe=True).collect()}
+    assert plain == {2}
+    assert set(safe) == {1, 2} and safe[1].old.Telefono is None and safe[1].new.Telefono == "555"
+    out = {r.IdCliente: r for r in customers.upsert(master, incoming, null_safe=True).collect()}
+    assert out[1]._action == "U" and out[1].Telefono == "555" and out[3]._action is None
+
+
+def test_basic_steps(spark):
+    from nightload.operators import basic
+    df = spark.createDataFrame([(1, dt.date(2020, 3, 1)), (2, dt.date(2021, 1, 1)), (None, None)],
+                               "k int, Fecha date")
+    assert [r.k for r in basic.filter_year(df, "Fecha", 2020).collect()] == [1]
+    assert [r.k for r in basic.filter_equals(df, "k", 2).collect()] == [2]
+    assert basic.row_count(df).first().total == 3
+    out = basic.reshape(df, add={"x": F.lit(0)}, drop=["Fecha"], order=["x", "k"])
+    assert out.columns == ["x", "k"]
