@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from nightload.operators.changes import STATE_COLUMNS, entry_as_state, latest_entries
 from nightload.sources.schemas import CUSTOMER_CHANGES
 from nightload.streaming.common import (
-    file_stream, latest_version, run_until_caught_up, version_path,
+    file_stream, run_until_caught_up, state_exists, update_touched_buckets, write_state,
 )
 
 
@@ -42,20 +42,23 @@ def apply_batch(state: DataFrame, entries: DataFrame, key: str = "IdCliente") ->
 
 
 def stream_change_log(spark: SparkSession, source: str, snapshot: DataFrame, state_dir: str,
-                      checkpoint: str, max_files: int | None = None) -> DataFrame:
+                      checkpoint: str, max_files: int | None = None,
+                      key: str = "IdCliente") -> DataFrame:
     """Keep the customer state current from a streamed change log; return the state.
 
-    State version 0 is the snapshot; batch N builds version N+1 from version N. The
-    result is the same whatever the batch boundaries or the order entries arrive in.
+    The state table starts as the snapshot (written once, on the first run) and is
+    split into key-hash buckets; each batch rewrites only the buckets its keys fall
+    in. Applying an entry is idempotent (older or repeated positions change nothing),
+    so the result is the same whatever the batch boundaries, the arrival order or a
+    replay after a failure.
     """
-    initial_state(snapshot).write.mode("overwrite").parquet(version_path(state_dir, 0))
+    if not state_exists(spark, state_dir):
+        write_state(initial_state(snapshot), state_dir, key)
     log = file_stream(spark, source, CUSTOMER_CHANGES, max_files=max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = spark.read.parquet(version_path(state_dir, batch_id))
-        apply_batch(previous, batch).write.mode("overwrite").parquet(version_path(state_dir, batch_id + 1))
+        update_touched_buckets(spark, state_dir, batch, key, lambda state, b: apply_batch(state, b, key))
 
     run_until_caught_up(log, handle, checkpoint)
-    final = spark.read.parquet(version_path(state_dir, latest_version(spark, state_dir)))
+    final = spark.read.parquet(state_dir)
     return final.where(~F.col("deleted")).select(*STATE_COLUMNS)
-

@@ -7,25 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from nightload.operators.customers import MASTER_COLUMNS, as_master_rows, clean_customer_feed, upsert
 from nightload.sources.schemas import CUSTOMER_FEED
 from nightload.streaming.common import (
-    file_stream, latest_version, run_until_caught_up, version_path,
+    file_stream, run_until_caught_up, state_exists, update_touched_buckets, write_state,
 )
 
 
 def stream_customer_upsert(spark: SparkSession, source: str, master: DataFrame, aliases: DataFrame,
-                           state_dir: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+                           state_dir: str, checkpoint: str, max_files: int | None = None,
+                           key: str = "IdCliente") -> DataFrame:
     """Clean each streamed batch of feed lines and upsert it into the master.
 
-    Master version 0 is the starting master; batch N writes version N+1 built from
-    version N, so a replayed batch rebuilds the same version. Returns the last version.
+    The master state starts as ``master`` (written once, on the first run) and is
+    split into key-hash buckets; each batch rewrites only the buckets of its keys.
+    Upserting the same lines twice changes nothing more, so a replayed batch is safe.
+    Returns the current master.
     """
-    master.select(*MASTER_COLUMNS).write.mode("overwrite").parquet(version_path(state_dir, 0))
+    if not state_exists(spark, state_dir):
+        write_state(master.select(*MASTER_COLUMNS), state_dir, key)
     feed = file_stream(spark, source, CUSTOMER_FEED, max_files=max_files)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = spark.read.parquet(version_path(state_dir, batch_id))
+    def apply(state: DataFrame, batch: DataFrame) -> DataFrame:
         incoming = as_master_rows(clean_customer_feed(batch, aliases)).select(*MASTER_COLUMNS)
-        new = upsert(previous, incoming).select(*MASTER_COLUMNS)
-        new.write.mode("overwrite").parquet(version_path(state_dir, batch_id + 1))
+        return upsert(state.select(*MASTER_COLUMNS), incoming).select(*MASTER_COLUMNS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        update_touched_buckets(spark, state_dir, batch.withColumnRenamed("ID", key), key,
+                               lambda state, b: apply(state, b.withColumnRenamed(key, "ID")))
 
     run_until_caught_up(feed, handle, checkpoint)
-    return spark.read.parquet(version_path(state_dir, latest_version(spark, state_dir))).select(*MASTER_COLUMNS)
+    return spark.read.parquet(state_dir).select(*MASTER_COLUMNS)
