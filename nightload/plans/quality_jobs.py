@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from nightload.functions.numbers import decimal_comma_ok, price_ok, quantity_ok
 from nightload.functions.text import AGE_PATTERN, is_blank, matches
@@ -239,19 +240,24 @@ def validate_customer_feed(spark: SparkSession, tables_dir: str, run: RunInfo =
 def error_events(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN) -> DataFrame:
     """One keyed error event per failed screen per sales feed line, appended for the run.
 
-    Ids continue after the last id stored by earlier runs of the event table.
+    Ids continue after the last id stored by earlier runs. Each run also records its
+    last id in a one-row summary, so finding where to continue reads one row per run
+    instead of every stored event.
     """
     t = tables(spark, tables_dir)
-    path = f"{output_dir(spark, tables_dir, 'validation')}/eventos_error"
-    start = 1
+    base = output_dir(spark, tables_dir, "validation")
+    ends_schema = StructType([StructField("last_id", LongType())])
     try:
-        earlier = spark.read.parquet(path).where(F.col("run_id") != run.run_id)
-        start = earlier.agg(F.coalesce(F.max("error_id"), F.lit(0)) + 1).scalar()
+        ends = spark.read.schema(StructType([*ends_schema.fields, StructField("run_id", StringType())])) \
+                    .parquet(f"{base}/eventos_error_fin")
+        last = ends.where(F.col("run_id") != run.run_id).agg(F.max("last_id")).first()[0] or 0
     except Exception:
-        start = 1
+        last = 0
     _, rejected = check_sales_feed(t.venta_novedades, t.producto)
-    events = build_events(rejected, "IdVenta", sales_rule_values(), run, start=start)
-    written = append_run(events.drop("run_id"), path, run.run_id)
+    events = build_events(rejected, "IdVenta", sales_rule_values(), run, start=last + 1)
+    written = append_run(events.drop("run_id"), f"{base}/eventos_error", run.run_id)
+    append_run(written.agg(F.coalesce(F.max("error_id"), F.lit(last)).cast("long").alias("last_id")),
+               f"{base}/eventos_error_fin", run.run_id)
     return written.select("error_id", F.lit(run.run_id).alias("run_id"), "IdVenta", "rule", "value")
 
 

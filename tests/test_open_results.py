@@ -47,3 +47,18 @@ def test_error_events_ids_and_contents(spark, data_dir):
         key = (r.IdVenta, r.rule, r.value)
         got[key] = got.get(key, 0) + 1
     assert got == expected
+
+
+def test_error_event_ids_continue_across_runs(spark, data_dir):
+    import datetime as dt
+    from nightload.run import RunInfo
+    d = os.path.join(data_dir, "sf0.001")
+    tag = f"etl-events-{os.getpid()}"
+    first = quality_jobs.error_events(spark, d, RunInfo(tag, dt.datetime(2021, 1, 1), dt.date(2021, 1, 1)))
+    n = first.count()
+    second = quality_jobs.error_events(spark, d, RunInfo(tag, dt.datetime(2021, 1, 2), dt.date(2021, 1, 2)))
+    ids = sorted(r.error_id for r in second.collect())
+    assert n > 0 and ids == list(range(n + 1, 2 * n + 1))
+    # Rerunning the second run replaces its events with the same ids.
+    again = quality_jobs.error_events(spark, d, RunInfo(tag, dt.datetime(2021, 1, 2), dt.date(2021, 1, 2)))
+    assert sorted(r.error_id for r in again.collect()) == ids
