@@ -54,11 +54,13 @@ def test_error_event_ids_continue_across_runs(spark, data_dir):
     from nightload.run import RunInfo
     d = os.path.join(data_dir, "sf0.001")
     tag = f"etl-events-{os.getpid()}"
-    first = quality_jobs.error_events(spark, d, RunInfo(tag, dt.datetime(2021, 1, 1), dt.date(2021, 1, 1)))
-    n = first.count()
+    first = sorted(r.error_id for r in quality_jobs.error_events(
+        spark, d, RunInfo(tag, dt.datetime(2021, 1, 1), dt.date(2021, 1, 1))).collect())
+    n = len(first)
+    assert n > 0 and first == list(range(first[0], first[0] + n))
     second = quality_jobs.error_events(spark, d, RunInfo(tag, dt.datetime(2021, 1, 2), dt.date(2021, 1, 2)))
     ids = sorted(r.error_id for r in second.collect())
-    assert n > 0 and ids == list(range(n + 1, 2 * n + 1))
+    assert ids == list(range(first[-1] + 1, first[-1] + 1 + n))
     # Rerunning the second run replaces its events with the same ids.
     again = quality_jobs.error_events(spark, d, RunInfo(tag, dt.datetime(2021, 1, 2), dt.date(2021, 1, 2)))
     assert sorted(r.error_id for r in again.collect()) == ids
