@@ -35,7 +35,7 @@ def sales_feed_csv(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_
     """
     out_dir = output_dir(spark, tables_dir, "feed_files")
     path = f"{out_dir}/venta_novedades_csv/run_id={run.run_id}"
-    delimited.write_delimited(tables(spark, tables_dir).venta_novedades, path, ",")
+    delimited.write_delimited(tables(spark, tables_dir).venta_novedades, path, ",", mode="overwrite")
     rows, rejected = delimited.read_plain_csv(spark, path, SALES_FEED)
     append_run(rejected, f"{out_dir}/venta_novedades_csv_rechazadas", run.run_id)
     return rows
@@ -45,6 +45,7 @@ def customer_feed_csv(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAU
     """Write the customer feed in its quoted semicolon format and read it back."""
     out_dir = output_dir(spark, tables_dir, "feed_files")
     path = f"{out_dir}/cliente_novedades_csv/run_id={run.run_id}"
-    delimited.write_delimited(tables(spark, tables_dir).cliente_novedades, path, ";", quote='"')
+    delimited.write_delimited(tables(spark, tables_dir).cliente_novedades, path, ";", quote='"',
+                              mode="overwrite")
     rows, _ = delimited.read_quoted_csv(spark, path, CUSTOMER_FEED)
     return rows
