@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nightload.functions.dates import whole_months, year_range
 from nightload.operators import audit
-from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, tables
+from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, run_together, tables
 from nightload.sources.sinks import append_run, write_snapshot
 
 FACT_COLUMNS = ["IdVenta", "Fecha", "Fecha_Entrega", "IdCanal", "IdCliente", "IdEmpleado",
@@ -138,10 +138,11 @@ def run_fact_reload(spark: SparkSession, tables_dir: str, year: int = RELOAD_YEA
     out_dir = out_dir or output_dir(spark, tables_dir, "fact_venta")
     rows = _fact_copy(spark, tables_dir).where(year_range("Fecha", year))
     fact = write_snapshot(rows, f"{out_dir}/fact_venta")
-    audit_rows = append_run(audit.audit_inserts(fact, INSERT_AUDIT_COLUMNS, run),
-                            f"{out_dir}/fact_venta_auditoria", run.run_id)
-    counts = append_run(audit.running_row_count(0, fact, run),
-                        f"{out_dir}/fact_venta_registros", run.run_id)
+    audit_rows, counts = run_together(
+        lambda: append_run(audit.audit_inserts(fact, INSERT_AUDIT_COLUMNS, run),
+                           f"{out_dir}/fact_venta_auditoria", run.run_id),
+        lambda: append_run(audit.running_row_count(0, fact, run),
+                           f"{out_dir}/fact_venta_registros", run.run_id))
     return {"fact": fact, "audit": audit_rows, "counts": counts}
 
 
@@ -202,9 +203,10 @@ def run_price_update(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAUL
     state, changes = audit.update_where(
         _fact_copy(spark, tables_dir), _price_fix_condition(),
         {"Precio": F.lit(PRICE_FIX_VALUE).cast("decimal(15,3)")})
-    log = append_run(audit.audit_updates(changes, UPDATE_AUDIT_COLUMNS, run),
-                     f"{out_dir}/fact_venta_cambios", run.run_id)
-    new_state = write_snapshot(state, f"{out_dir}/fact_venta_versions/run_id={run.run_id}-price")
+    log, new_state = run_together(
+        lambda: append_run(audit.audit_updates(changes, UPDATE_AUDIT_COLUMNS, run),
+                           f"{out_dir}/fact_venta_cambios", run.run_id),
+        lambda: write_snapshot(state, f"{out_dir}/fact_venta_versions/run_id={run.run_id}-price"))
     return {"state": new_state, "audit": log}
 
 
