@@ -68,14 +68,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Version of the folder layout under the work root. Outputs and stream checkpoints
+# written by an incompatible layout live under another version and are never read.
+LAYOUT_VERSION = "layout-2"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A deterministic folder under the shared checkpoint root.
 
-    Jobs write their outputs under ``<root>/nightload/<parts...>`` so that a rerun of
-    the same run replaces its own output instead of adding a second copy.
+    Jobs write their outputs under ``<root>/nightload/<layout>/<parts...>`` so that a
+    rerun of the same run replaces its own output instead of adding a second copy.
     """
     root = checkpoint_root(spark).rstrip("/")
-    return "/".join([root, "nightload", *parts])
+    return "/".join([root, "nightload", LAYOUT_VERSION, *parts])
 
 
 def source_tag(path: str) -> str:

@@ -49,10 +49,13 @@ def test_error_events_ids_and_contents(spark, data_dir):
     assert got == expected
 
 
-def test_error_event_ids_continue_across_runs(spark, data_dir):
+def test_error_event_ids_continue_across_runs(spark, data_dir, scratch):
     import datetime as dt
     from nightload.run import RunInfo
-    d = os.path.join(data_dir, "sf0.001")
+    # A folder of its own (a link to the smallest tables), so these runs get their own
+    # event table.
+    d = os.path.join(scratch, "tables")
+    os.symlink(os.path.join(data_dir, "sf0.001"), d)
     tag = f"etl-events-{os.getpid()}"
     first = sorted(r.error_id for r in quality_jobs.error_events(
         spark, d, RunInfo(tag, dt.datetime(2021, 1, 1), dt.date(2021, 1, 1))).collect())
