@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import SparkSession
 
 from nightload.run import DEFAULT_RUN, RunInfo
-from nightload.session import checkpointed, source_tag, work_dir
+from nightload.session import checkpointed, run_together, source_tag, work_dir
 from nightload.sources.tables import Tables
 
 
@@ -20,14 +18,4 @@ def output_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     return work_dir(spark, "warehouse", source_tag(tables_dir), job)
 
 
-def run_together(*steps):
-    """Run independent steps (each submitting its own Spark jobs) side by side.
-
-    Returns their results in order; the first failure is raised.
-    """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        return [f.result() for f in futures]
-
-
 __all__ = ["tables", "output_dir", "checkpointed", "run_together", "DEFAULT_RUN", "RunInfo"]

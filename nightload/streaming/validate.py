@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from nightload.session import run_together
 from nightload.sources.schemas import SALES_FEED
 from nightload.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
 
@@ -21,8 +22,8 @@ def stream_validate_feed(spark: SparkSession, source: str, products: DataFrame,
 
     def route(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = check_sales_feed(batch, products)
-        write_batch(rejected, f"{out_dir}/cuarentena", batch_id)
-        write_batch(accepted, f"{out_dir}/staging", batch_id)
+        run_together(lambda: write_batch(rejected, f"{out_dir}/cuarentena", batch_id),
+                     lambda: write_batch(accepted, f"{out_dir}/staging", batch_id))
 
     run_until_caught_up(lines, route, checkpoint)
     schema = StructType([*SALES_FEED.fields, StructField("failed", ArrayType(StringType()))])
