@@ -103,3 +103,23 @@ def rank_within(df: DataFrame, group: list[str], order_col: str, rank_col: str =
     j = local.join(chunks, ["_pid", *group])
     nxt = F.when(F.col("_is_last"), F.when(F.col("_has_next"), F.col("_next_first"))).otherwise(F.col("_nx"))
     return j.select(*cols, (F.col("_off") + F.col("_r")).cast("int").alias(rank_col), nxt.alias(next_col))
+
+
+def running_max(df: DataFrame, order: list[Column], value: str, out_col: str,
+                exclusive: bool = True, partitions: int | None = None) -> DataFrame:
+    """Largest ``value`` among the rows before each row in ``order`` (or up to it with
+    ``exclusive=False``), over the whole frame.
+
+    Each range partition computes its own running maximum; the maximum of all earlier
+    partitions comes from a table with one row per partition (broadcast).
+    """
+    cols = df.columns
+    local = _ranged(df, order, partitions)
+    frame_end = -1 if exclusive else Window.currentRow
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, frame_end)
+    local = local.withColumn("_m", F.max(value).over(within))
+    totals = local.groupBy("_pid").agg(F.max(value).alias("_pm"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.max("_pm").over(earlier).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid")
+                 .select(*cols, F.greatest(F.col("_off"), F.col("_m")).alias(out_col)))

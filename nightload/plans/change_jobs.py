@@ -57,3 +57,34 @@ def run_customer_history(spark: SparkSession, tables_dir: str, run: RunInfo = DE
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each customer with its validity range."""
     return run_customer_history(spark, tables_dir).select(*changes.HISTORY_COLUMNS)
+
+
+LATE_CHANGE_ENTRIES_SQL = """
+WITH e AS (SELECT DISTINCT seq, IdCliente, op, changed_at FROM cliente_cambios),
+w AS (
+    SELECT *, max(changed_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS latest_before
+    FROM e
+)
+SELECT seq, IdCliente, op, changed_at, latest_before,
+       (epoch_us(latest_before) - epoch_us(changed_at)) // 1000000 AS seconds_late
+FROM w WHERE changed_at < latest_before
+"""
+
+
+def late_change_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change-log entries stamped earlier than an entry before them in log order.
+
+    Such entries show capture delays; they are why replay orders by log position and
+    never by time. Repeated entries count once; ``seconds_late`` is whole seconds elapsed. The latest earlier stamp is a running
+    maximum over the whole log in ``seq`` order, computed across range partitions.
+    """
+    from pyspark.sql import functions as F
+    from nightload.functions.sequence import running_max
+    log = tables(spark, tables_dir).cliente_cambios.select("seq", "IdCliente", "op", "changed_at")
+    entries = log.dropDuplicates(["seq"])
+    marked = running_max(entries, [F.col("seq").asc()], "changed_at", "latest_before")
+    return (marked.where(F.col("changed_at") < F.col("latest_before"))
+                  .select("seq", "IdCliente", "op", "changed_at", "latest_before",
+                          F.timestamp_diff("SECOND", F.col("changed_at"), F.col("latest_before"))
+                           .alias("seconds_late")))

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from nightload.functions.sequence import consecutive_ids, rank_within, running_sum
+from nightload.functions.sequence import consecutive_ids, rank_within, running_max, running_sum
 
 
 def _rows(n=3000, seed=7):
@@ -63,3 +63,14 @@ def test_rank_within_matches_brute_force(spark):
         assert mine[-1][2] is None
         for (r1, s1, n1), (r2, s2, n2) in zip(mine, mine[1:]):
             assert n1 == s2
+
+
+def test_running_max_matches_brute_force(spark):
+    rows = [(i, v) for _, v, i in _rows()]
+    df = spark.createDataFrame(rows, "i int, v int")
+    got = {r.i: r.m for r in running_max(df, [F.col("i").asc()], "v", "m", partitions=6).collect()}
+    best = None
+    for i, v in sorted(rows):
+        assert got[i] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
