@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -50,3 +51,17 @@ def test_core_jobs_stay_in_the_jvm_and_never_gather_rows(spark, tables_dir, job)
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
     assert "SinglePartition" not in plan
+
+
+def test_upsert_reuses_the_feed_partitioning(spark, tables_dir):
+    from nightload.operators.customers import upsert_customers
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        t = Tables(spark, tables_dir)
+        plan = plan_of(upsert_customers(t.cliente, t.cliente_novedades, t.aux_localidad))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    # One shuffle of the master by key and one of the feed (its de-duplication by ID),
+    # which the full outer join then reuses.
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2
