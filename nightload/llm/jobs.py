@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from nightload.llm.common import id_remainder
 from nightload.llm.exact_dedup import exact_copies
 from nightload.llm.language import identify_languages
+from nightload.llm.licenses import scan_licenses
 from nightload.llm.mixing import evened_weights, fit_rates, learn_domains, target_tokens
 from nightload.llm.packing import pack, token_pieces
+from nightload.llm.pseudonyms import pseudonymise
 from nightload.llm.quality import learn_quality, score_quality
 from nightload.llm.simhash import near_copies
+from nightload.llm.vectors import similar_vectors
 from nightload.session import checkpointed
 from nightload.sources.tables import read_table
 
@@ -77,3 +80,22 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, path).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces, ["doc_id", "piece"], docs.count())
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License statements in every document, with the places of the three base phrases."""
+    return scan_licenses(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms of the same format.
+
+    ``key`` decides the pseudonyms; by default the setting ``nightload.pseudonym.key`` of the session.
+    """
+    key = key or spark.conf.get("nightload.pseudonym.key", "nightload")
+    return pseudonymise(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), key)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding, how many others are nearly the same and which one stands for them."""
+    return similar_vectors(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))

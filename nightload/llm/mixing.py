@@ -127,3 +127,21 @@ def evened_weights(members: DataFrame, k: int, power: float = 0.7) -> list[float
     sums = members.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col("posteriors")[i]), F.lit(0.0)) for i in range(k)]).first()
     raised = [max(s, 0.0) ** power for s in sums]
     return [r / sum(raised) for r in raised] if sum(raised) else [1 / k] * k
+
+
+def repeat_by_rate(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str, domain_col: str) -> DataFrame:
+    """``docs`` with each row repeated as its rate says, so that small domains gain weight.
+
+    The targets even out the domains' token shares without cutting any domain down. A rate of 2.4
+    gives two copies, and a third for four rows in ten, chosen by a hash of id and text; every row
+    stays at least once. All columns are kept. Rows of any content are taken, nulls included.
+    """
+    classifier = learn_domains(labelled, id_col, text_col, domain_col)
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
+                        classifier.read(F.col(text_col)).alias("_m"),
+                        (F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)) / 1_000_000).alias("_place"))
+    members = checkpointed(named.select("_m.*"))
+    rate = fit_rates(members, target_tokens(members, evened_weights(members, len(classifier.domains))))
+    rated = named.select("_row", "_place", "_m.*").withColumn("_rate", rate)
+    copies = F.greatest(F.lit(1), F.floor(F.col("_rate") + F.col("_place")).cast("int"))
+    return rated.select("_row", F.explode(F.sequence(F.lit(1), copies))).select("_row.*")

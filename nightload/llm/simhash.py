@@ -63,11 +63,12 @@ def segment_plan(n: int, max_distance: int) -> list[tuple[int, int, int]]:
     return [x for x in plan if x[2] >= 0]
 
 
-def _segment(fp: str, start: int, width: int) -> Column:
+def segment(fp: str, start: int, width: int) -> Column:
+    """``width`` bits of a number, from bit ``start`` on."""
     return F.shiftrightunsigned(fp, start).bitwiseAND(F.lit((1 << width) - 1 if width < BITS else -1).cast("long"))
 
 
-def _ball(value: Column, width: int, radius: int) -> Column:
+def ball(value: Column, width: int, radius: int) -> Column:
     """All values within ``radius`` bits of ``value`` that need to be asked for.
 
     Two values that differ find each other twice. So only the one in which the highest
@@ -76,9 +77,9 @@ def _ball(value: Column, width: int, radius: int) -> Column:
     masks = [sum(1 << b for b in bits) for r in range(1, radius + 1) for bits in combinations(range(width), r)]
     if not masks:
         return F.array(value)
-    ball = F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(1 << (m.bit_length() - 1)).cast("long").alias("top"))
+    around = F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(1 << (m.bit_length() - 1)).cast("long").alias("top"))
                      for m in masks])
-    asked = F.filter(ball, lambda m: value.bitwiseAND(m["top"]) != 0)
+    asked = F.filter(around, lambda m: value.bitwiseAND(m["top"]) != 0)
     return F.concat(F.array(value), F.transform(asked, lambda m: value.bitwiseXOR(m["mask"])))
 
 
@@ -93,11 +94,11 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_limit: int =
     """
     plan = segment_plan(fingerprints.count(), max_distance)
     table = fingerprints.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("seg"), _segment("fp", s, w).alias("value")) for k, (s, w, _) in enumerate(plan)])).alias("t"),
+        F.struct(F.lit(k).alias("seg"), segment("fp", s, w).alias("value")) for k, (s, w, _) in enumerate(plan)])).alias("t"),
         F.col("fp").alias("b")).select("t.seg", "t.value", "b")
     # The position in the outer array is the segment's number.
     asks = (fingerprints.select(F.col("fp").alias("a"), F.posexplode(F.array(*[
-        _ball(_segment("fp", s, w), w, r) for s, w, r in plan])).alias("seg", "values"))
+        ball(segment("fp", s, w), w, r) for s, w, r in plan])).alias("seg", "values"))
         .select("a", "seg", F.explode("values").alias("value")))
     full = checkpointed(table.groupBy("seg", "value").count().where(F.col("count") > bucket_limit).drop("count"))
     crowd = None
