@@ -23,8 +23,7 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 40, seed: int =
     the projected vectors: codes and rotation are fitted in turn.
     """
     mean = sample.mean(0)
-    _, _, directions = np.linalg.svd(sample - mean, full_matrices=True)
-    main = directions[:bits].T
+    main = np.linalg.eigh((sample - mean).T @ (sample - mean))[1][:, ::-1][:, :bits]
     projected = (sample - mean) @ main
     turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(main.shape[1],) * 2))[0]
     for _ in range(rounds):
