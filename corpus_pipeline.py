@@ -21,8 +21,14 @@ from nightload.session import work_dir
 from nightload.sources.tables import read_table
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Hands texts to Python in batches of 1000 rows: all stages share a worker's memory, and texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept (a score of 0.3 or more)."""
+    _short_batches(spark)
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"]).where(id_remainder("doc_id", 5) != 0)
     scored = score_quality(docs, learn_quality(docs, labels))
     return scored.where(F.col("_quality") >= 0.3).drop("_quality")
@@ -35,11 +41,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    _short_batches(spark)
     return drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated so that the smaller languages gain weight; none is lost."""
+    _short_batches(spark)
     return repeat_by_rate(docs, docs, "doc_id", "text", "lang")
 
 
@@ -48,6 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The vocabulary is word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
+    _short_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(token_pieces(docs, path), ["doc_id", "piece"], docs.count())
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 #: White space to str.split() that the tokenizer takes for characters.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
