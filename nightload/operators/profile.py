@@ -54,7 +54,10 @@ def exact_quantiles(values: DataFrame, quantiles=QUARTILES) -> DataFrame:
 def profile_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Exact profile of numeric columns: counts, nulls, min, max, mean and quartiles."""
     values = long_values(df, cols)
-    return (basic_stats(values).join(exact_quantiles(values), "column_name", "left")
+    # An empty table still has its columns, with 0 rows.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    stats = names.join(basic_stats(values), "column_name", "left").fillna(0, ["rows", "nulls"])
+    return (stats.join(exact_quantiles(values), "column_name", "left")
             .select(*PROFILE_SCHEMA_COLUMNS))
 
 

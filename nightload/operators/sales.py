@@ -150,14 +150,15 @@ def sale_outlier_flag(df: DataFrame, key: str = "IdVenta") -> DataFrame:
 
     Only the keys of outlying rows are collected (few, by the nature of outliers) and
     joined back, so the sales themselves are not shuffled by key; adaptive execution
-    broadcasts the key set when it is measured small. A null key only sees its own row.
+    broadcasts the key set when it is measured small. A row without a key belongs to no
+    sale, so it gets 1 even if its own values are outliers (they are still quarantined).
     """
     row_flag = F.col("Cantidad_outlier") | F.col("Precio_outlier")
     flagged_keys = (df.where(row_flag & F.col(key).isNotNull())
                       .select(F.col(key).alias("_flagged_key")).distinct()
                       .withColumn("_key_flagged", F.lit(True)))
     joined = df.join(flagged_keys, df[key] == flagged_keys["_flagged_key"], "left")
-    any_outlier = row_flag | F.coalesce(F.col("_key_flagged"), F.lit(False))
+    any_outlier = F.coalesce(F.col("_key_flagged"), F.lit(False))
     return (joined.withColumn("Outlier", F.when(any_outlier, 0).otherwise(1).cast("tinyint"))
                   .drop("_flagged_key", "_key_flagged"))
 

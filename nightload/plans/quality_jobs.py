@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from nightload.functions.numbers import decimal_comma_ok, price_ok, quantity_ok
 from nightload.functions.text import AGE_PATTERN, is_blank, matches
@@ -12,7 +12,7 @@ from nightload.operators.quality import error_events as build_events
 from nightload.operators.quality import known_values_flag, validate_rows
 from nightload.operators.sales import FEED_COLUMNS
 from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, tables
-from nightload.sources.sinks import append_run
+from nightload.sources.sinks import append_run, read_log
 
 # Declared text lengths of the customer feed (characters).
 NAME_MAX, ADDRESS_MAX, PHONE_MAX = 80, 150, 30
@@ -247,12 +247,8 @@ def error_events(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RU
     t = tables(spark, tables_dir)
     base = output_dir(spark, tables_dir, "validation")
     ends_schema = StructType([StructField("last_id", LongType())])
-    try:
-        ends = spark.read.schema(StructType([*ends_schema.fields, StructField("run_id", StringType())])) \
-                    .parquet(f"{base}/eventos_error_fin")
-        last = ends.where(F.col("run_id") != run.run_id).agg(F.max("last_id")).first()[0] or 0
-    except Exception:
-        last = 0
+    ends = read_log(spark, f"{base}/eventos_error_fin", ends_schema)
+    last = ends.where(F.col("run_id") != run.run_id).agg(F.max("last_id")).first()[0] or 0
     _, rejected = check_sales_feed(t.venta_novedades, t.producto)
     events = build_events(rejected, "IdVenta", sales_rule_values(), run, start=last + 1)
     written = append_run(events.drop("run_id"), f"{base}/eventos_error", run.run_id)

@@ -81,7 +81,7 @@ def run_together(*steps):
 
 # Version of the folder layout under the work root. Outputs and stream checkpoints
 # written by an incompatible layout live under another version and are never read.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

@@ -1,41 +1,68 @@
-"""Writers that make reruns idempotent.
+"""Writers that make reruns idempotent and leave open results alone.
 
-Parquet folders cannot be updated in place, and overwriting a folder that is being
-read fails. So masters are written as a new snapshot folder per run, and appended
-logs are written into a ``run_id=...`` partition that a rerun of the same run
-replaces (dynamic partition overwrite) instead of duplicating.
+Every write goes to a new folder, so no job deletes files that another result still
+reads, and a write that stops half-way changes nothing. The latest complete folder is the
+current one: of a snapshot as a whole, of a log for each run. Older ones stay until the
+operator of the warehouse removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it doesn't exist. Other errors are raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return []
+    return sorted(s.getPath().getName() for s in files.listStatus(where) if s.isDirectory())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there. A storage fault is raised, never taken for a missing path."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def _current(spark: SparkSession, path: str) -> str | None:
+    """The latest complete attempt in ``path``."""
+    done = [f for f in _folders(spark, path) if f.startswith("attempt=") and path_exists(spark, f"{path}/{f}/_SUCCESS")]
+    return f"{path}/{done[-1]}" if done else None
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a complete table at ``path`` (replacing it) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as the new version of the table at ``path`` and read it back."""
+    target = f"{path}/attempt={time.time_ns():020d}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
     """Append ``df`` to the log table at ``path`` as the rows of run ``run_id``.
 
-    Only that run's partition is replaced, so writing the same run twice leaves one
-    copy while other runs' rows stay. Returns this run's rows as read back.
+    Writing the same run again replaces its rows, also by none, while other runs' rows
+    stay. Returns the rows written.
     """
-    (df.withColumn("run_id", F.lit(run_id))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("run_id").parquet(path))
-    return read_run(df.sparkSession, path, run_id, df.schema)
+    return write_snapshot(df, f"{path}/run_id={run_id}")
 
 
-def read_run(spark: SparkSession, path: str, run_id: str, schema=None) -> DataFrame:
-    """Rows of one run of a run-partitioned log (partition pruned at the scan).
+def read_run(spark: SparkSession, path: str, run_id: str, schema: StructType) -> DataFrame:
+    """Current rows of one run of a log; none if the run never wrote."""
+    found = _current(spark, f"{path}/run_id={run_id}")
+    return spark.read.schema(schema).parquet(found) if found else spark.createDataFrame([], schema)
 
-    With ``schema`` given, a run that wrote no rows reads back as an empty frame.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(StructType([*schema.fields, StructField("run_id", StringType())]))
-    return reader.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Current rows of all runs of a log, with their ``run_id``."""
+    full = StructType([*schema.fields, StructField("run_id", StringType())])
+    runs = [_current(spark, f"{path}/{f}") for f in _folders(spark, path) if f.startswith("run_id=")]
+    found = [r for r in runs if r]
+    if not found:
+        return spark.createDataFrame([], full)
+    rows = spark.read.option("basePath", path).schema(full).parquet(*found)
+    return rows.select(*[f.name for f in full.fields])

@@ -246,3 +246,23 @@ def test_basic_steps(spark):
     assert basic.row_count(df).first().total == 3
     out = basic.reshape(df, add={"x": F.lit(0)}, drop=["Fecha"], order=["x", "k"])
     assert out.columns == ["x", "k"]
+
+
+def test_outlying_row_without_a_sale_key_is_quarantined_but_not_flagged(spark):
+    from nightload.operators.sales import sale_outlier_flag
+    rows = [(None, True, False), (7, True, False), (7, False, False), (8, False, False)]
+    flagged = sale_outlier_flag(spark.createDataFrame(rows, "IdVenta long, Cantidad_outlier boolean, Precio_outlier boolean"))
+    assert sorted((r.IdVenta or 0, r.Outlier) for r in flagged.collect()) == [(0, 1), (7, 0), (7, 0), (8, 1)]
+
+
+def test_profile_of_an_empty_table_names_its_columns(spark):
+    from nightload.operators.profile import profile_columns
+    got = profile_columns(spark.createDataFrame([], "a int, b double"), ["a", "b"]).collect()
+    assert sorted((r.column_name, r.rows, r.nulls, r.p50) for r in got) == [("a", 0, 0, None), ("b", 0, 0, None)]
+
+
+def test_aliases_that_fold_alike_give_one_customer(spark):
+    from nightload.operators.customers import lookup_ids
+    aliases = spark.createDataFrame([("Cordoba", 4), ("C\u00f3rdoba", 3)], "place string, id int")
+    got = lookup_ids(spark.createDataFrame([("CORDOBA",)], "raw string"), aliases, [("raw", "place")], "id", "found").collect()
+    assert [r.found for r in got] == [3]
