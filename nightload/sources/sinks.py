@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def _folders(spark: SparkSession, path: str) -> list[str]:
+def folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``, sorted; none if it doesn't exist. Other errors are raised."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = where.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -31,7 +31,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def _current(spark: SparkSession, path: str) -> str | None:
     """The latest complete attempt in ``path``."""
-    done = [f for f in _folders(spark, path) if f.startswith("attempt=") and path_exists(spark, f"{path}/{f}/_SUCCESS")]
+    done = [f for f in folders(spark, path) if f.startswith("attempt=") and path_exists(spark, f"{path}/{f}/_SUCCESS")]
     return f"{path}/{done[-1]}" if done else None
 
 
@@ -60,7 +60,7 @@ def read_run(spark: SparkSession, path: str, run_id: str, schema: StructType) ->
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Current rows of all runs of a log, with their ``run_id``."""
     full = StructType([*schema.fields, StructField("run_id", StringType())])
-    runs = [_current(spark, f"{path}/{f}") for f in _folders(spark, path) if f.startswith("run_id=")]
+    runs = [_current(spark, f"{path}/{f}") for f in folders(spark, path) if f.startswith("run_id=")]
     found = [r for r in runs if r]
     if not found:
         return spark.createDataFrame([], full)
