@@ -6,6 +6,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,7 +23,7 @@ class WordIds:
     """Token ids (little-endian, 32 bits each) of the words met so far.
 
     The vocabulary never joins characters across white space, so a text's ids are those of its
-    words in a row, and a frequent word needs to be encoded only once in a worker. The cache
+    words in a row, and a frequent word needs to be encoded only once in a task. The cache
     starts anew when it holds ``CACHED_WORDS``.
     """
 
@@ -38,15 +39,16 @@ class WordIds:
         odd = (*SEPARATORS, *self.specials)
         split = [[t] if any(s in t for s in odd) else t.split() for t in texts]
         new = [w for w in set().union(*split) if w not in ids]
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids[word] = struct.pack(f"<{len(code.ids)}I", *code.ids)
+        for some in batched(new, 2000):  # an encoding takes far more memory than its ids
+            for word, code in zip(some, self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)):
+                ids[word] = struct.pack(f"<{len(code.ids)}I", *code.ids)
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
 @cache
-def _word_ids(path: str) -> WordIds:
+def _tokenizer(path: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordIds(Tokenizer.from_file(path))
+    return Tokenizer.from_file(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -58,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     holds ``end_id`` alone. ``tokenizer_file`` must be readable under that path by every worker.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end, step = _word_ids(tokenizer_file), struct.pack("<I", end_id), 4 * max_tokens
+        words, end, step = WordIds(_tokenizer(tokenizer_file)), struct.pack("<I", end_id), 4 * max_tokens
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
