@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from nightload.functions.dates import date_key, year_range
 from nightload.functions.text import PRICE_PATTERN, matches
@@ -197,7 +197,7 @@ def run_initial_fact_load(spark: SparkSession, tables_dir: str, run: RunInfo = D
 
     Keys: ``IdFecha`` is the yyyymmdd date key; the combined keys join the product
     and/or branch code with the date key (``product-date``, ``branch-date``,
-    ``product-branch-date``). Sales whose date is missing from the calendar are not
+    ``product-branch-date``), where a missing code reads ``unknown``. Sales whose date is missing from the calendar are not
     loaded. The table is partitioned by year so later date-bounded loads prune it.
     """
     out_dir = out_dir or output_dir(spark, tables_dir, "fact_inicial")
@@ -205,11 +205,12 @@ def run_initial_fact_load(spark: SparkSession, tables_dir: str, run: RunInfo = D
     cal = t.calendario.select(F.col("fecha").alias("Fecha"), "anio")
     sales = t.venta.select("IdVenta", "Fecha", "IdSucursal", "IdProducto", "Precio", "Cantidad")
     fid = date_key("Fecha")
+    product, branch = (F.coalesce(F.col(c).cast("string"), F.lit("unknown")) for c in ("IdProducto", "IdSucursal"))
     fact = sales.join(cal, "Fecha").select(
         fid.alias("IdFecha"), "Fecha", "IdSucursal", "IdProducto",
-        F.concat_ws("-", F.col("IdProducto"), fid).alias("IdProductoFecha"),
-        F.concat_ws("-", F.col("IdSucursal"), fid).alias("IdSucursalFecha"),
-        F.concat_ws("-", F.col("IdProducto"), F.col("IdSucursal"), fid).alias("IdProductoSucursalFecha"),
+        F.concat_ws("-", product, fid).alias("IdProductoFecha"),
+        F.concat_ws("-", branch, fid).alias("IdSucursalFecha"),
+        F.concat_ws("-", product, branch, fid).alias("IdProductoSucursalFecha"),
         "IdVenta", "Precio", "Cantidad", "anio")
     path = f"{out_dir}/run_id={run.run_id}"
     fact.write.mode("overwrite").partitionBy("anio").parquet(path)
@@ -220,3 +221,53 @@ def initial_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The initial sales fact table with its surrogate keys."""
     return run_initial_fact_load(spark, tables_dir)
 
+
+BRANCH_MONTHLY_RESULT_SQL = """
+WITH bought AS (
+    SELECT IdProducto, Fecha, Precio FROM compra WHERE Precio IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY IdProducto, Fecha ORDER BY IdCompra DESC NULLS LAST, Precio DESC) = 1),
+lines AS (
+    SELECT v.IdSucursal, v.Fecha, v.Precio * v.Cantidad AS sales, b.Precio * v.Cantidad AS cost,
+           0 AS expenses, CASE WHEN b.Precio IS NULL THEN 1 ELSE 0 END AS uncosted
+    FROM (SELECT * FROM venta WHERE Outlier = 1) v
+    ASOF LEFT JOIN bought b ON v.IdProducto = b.IdProducto AND v.Fecha >= b.Fecha
+    UNION ALL
+    SELECT IdSucursal, Fecha, 0, 0, Monto, 0 FROM gasto),
+months AS (
+    SELECT IdSucursal, year(Fecha) AS anio, month(Fecha) AS mes, coalesce(sum(sales), 0) AS sales,
+           coalesce(sum(cost), 0) AS cost, coalesce(sum(expenses), 0) AS expenses, sum(uncosted) AS uncosted_rows
+    FROM lines WHERE Fecha IS NOT NULL GROUP BY ALL)
+SELECT IdSucursal, anio, mes, sales, cost, expenses, sales - cost - expenses AS result, uncosted_rows FROM months
+"""
+
+
+def branch_monthly_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's sales, cost of goods sold, expenses and result by month.
+
+    Sales screened as outliers are left out. A sold unit costs what its product's last purchase
+    on or before that day did; without one it costs 0 and counts in ``uncosted_rows``. Rows
+    without a date belong to no month. The last purchase is looked up once for each product and
+    day with sales, so a product with very many sales makes no large group.
+    """
+    t = tables(spark, tables_dir)
+    sales = t.venta.where("Outlier = 1 AND Fecha IS NOT NULL").select("IdSucursal", "IdProducto", "Fecha", "Precio", "Cantidad")
+    bought = (t.compra.where("Precio IS NOT NULL AND Fecha IS NOT NULL AND IdProducto IS NOT NULL")
+              .groupBy("IdProducto", "Fecha").agg(F.max(F.struct("IdCompra", "Precio"))["Precio"].alias("unit_cost")))
+    sold = sales.where("IdProducto IS NOT NULL").select("IdProducto", "Fecha").distinct()
+    so_far = Window.partitionBy("IdProducto").orderBy("Fecha").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    costs = (sold.withColumn("sold", F.lit(True)).unionByName(bought, allowMissingColumns=True)
+             .withColumn("unit_cost", F.last("unit_cost", ignorenulls=True).over(so_far))
+             .where("sold").drop("sold"))
+    lines = sales.join(costs, ["IdProducto", "Fecha"], "left").select(
+        "IdSucursal", "Fecha", (F.col("Precio") * F.col("Cantidad")).alias("sales"),
+        (F.col("unit_cost") * F.col("Cantidad")).alias("cost"), F.col("unit_cost").isNull().cast("int").alias("uncosted"))
+    spent = t.gasto.where("Fecha IS NOT NULL").select("IdSucursal", "Fecha", F.col("Monto").alias("expenses"))
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast("decimal(38,3)").alias(name)
+
+    months = (lines.unionByName(spent, allowMissingColumns=True)
+              .groupBy("IdSucursal", F.year("Fecha").alias("anio"), F.month("Fecha").alias("mes"))
+              .agg(total("sales"), total("cost"), total("expenses"), F.coalesce(F.sum("uncosted"), F.lit(0)).alias("uncosted_rows")))
+    result = (F.col("sales") - F.col("cost") - F.col("expenses")).cast("decimal(38,3)").alias("result")
+    return months.select("IdSucursal", "anio", "mes", "sales", "cost", "expenses", result, "uncosted_rows")
