@@ -30,13 +30,18 @@ def running_row_count(before_rows, inserted: DataFrame, run: RunInfo,
                       first_id: int = 1) -> DataFrame:
     """Table size after each inserted row: n rows onto b rows log b+1 .. b+n.
 
+    Without ``order`` and ``ts`` the log says nothing of single rows, so the rows are only
+    counted, not sorted.
+
     ``before_rows`` is the size of the table before the inserts (an int or a scalar
     Column). ``order`` fixes which row is logged first (any total order by default);
     ``ts`` overrides the log time per row (default: the run time); ids start at
     ``first_id`` (to continue an existing log).
     """
-    order = order or any_total_order(inserted)
-    numbered = consecutive_ids(inserted, order, "id_registro", start=first_id)
+    if order is None and ts is None:
+        numbered = inserted.sparkSession.range(first_id, first_id + inserted.count()).toDF("id_registro")
+    else:
+        numbered = consecutive_ids(inserted, order or any_total_order(inserted), "id_registro", start=first_id)
     before = before_rows if isinstance(before_rows, Column) else F.lit(before_rows)
     stamp = ts if ts is not None else F.lit(run.ts).cast("timestamp_ntz")
     return numbered.select(
@@ -54,12 +59,12 @@ def count_log_by_day(log: DataFrame, ts_col: str = "fecha_hora", id_col: str = "
                     F.max_by(count_col, id_col).cast("long").alias("closing_count")))
 
 
-def table_row_counts(named_tables: list[tuple[str, DataFrame]], run: RunInfo) -> DataFrame:
-    """One (id, table, time, rows) log row per table, ids 1.. in the given order."""
+def table_row_counts(named_tables: list[tuple[str, DataFrame]], run: RunInfo, first_id: int = 1) -> DataFrame:
+    """One (id, table, time, rows) log row per table, ids from ``first_id`` in the given order."""
     parts = [df.agg(F.count(F.lit(1)).alias("cantidadRegistros"))
                .select(F.lit(i).cast("long").alias("id_registro"), F.lit(name).alias("tabla"),
                        F.lit(run.ts).cast("timestamp_ntz").alias("fecha_hora"), "cantidadRegistros")
-             for i, (name, df) in enumerate(named_tables, start=1)]
+             for i, (name, df) in enumerate(named_tables, start=first_id)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -7,14 +7,16 @@ partitions, so rerunning a run leaves exactly one copy of each output.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructType
 
 from nightload.functions.dates import whole_months, year_range
 from nightload.operators import audit
 from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, run_together, tables
-from nightload.sources.sinks import append_run, write_snapshot
+from nightload.sources.sinks import append_run, earlier_runs, read_log, read_run, read_snapshot, write_snapshot
 
 FACT_COLUMNS = ["IdVenta", "Fecha", "Fecha_Entrega", "IdCanal", "IdCliente", "IdEmpleado",
                 "IdProducto", "Precio", "Cantidad"]
@@ -151,6 +153,35 @@ def fact_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_fact_reload(spark, tables_dir)["fact"]
 
 
+FACT_RELOAD_RERUN_SQL = """
+SELECT output, n AS rows_first, n AS rows_rerun
+FROM (SELECT unnest(['fact', 'audit', 'count_log']) AS output),
+     (SELECT count(*) AS n FROM venta WHERE year(Fecha) = 2020)
+"""
+
+
+def fact_reload_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each stored output of the fact reload after its first run and after a rerun.
+
+    Equal numbers show that repeating a run leaves one copy of everything.
+    """
+    out_dir = output_dir(spark, tables_dir, "fact_reload_rerun")
+
+    def stored_after_reload() -> dict[str, DataFrame]:
+        out = run_fact_reload(spark, tables_dir, out_dir=out_dir)
+        return {
+            "fact": read_snapshot(spark, f"{out_dir}/fact_venta", out["fact"].schema),
+            "audit": read_run(spark, f"{out_dir}/fact_venta_auditoria", DEFAULT_RUN.run_id, out["audit"].schema),
+            "count_log": read_run(spark, f"{out_dir}/fact_venta_registros", DEFAULT_RUN.run_id, out["counts"].schema),
+        }
+
+    first, again = stored_after_reload(), stored_after_reload()
+    rows = [first[name].agg(F.count(F.lit(1)).alias("rows_first"))
+            .select(F.lit(name).alias("output"), "rows_first",
+                    again[name].agg(F.count(F.lit(1))).scalar().alias("rows_rerun")) for name in first]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
 def audit_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert audit trail of the fact reload."""
     return run_fact_reload(spark, tables_dir)["audit"]
@@ -184,11 +215,43 @@ def count_log_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.count_log_by_day(log)
 
 
+def append_table_sizes(named_tables: list[tuple[str, DataFrame]], log_path: str, run: RunInfo) -> DataFrame:
+    """Append the run's entry per table to the stored size log, ids continuing after earlier runs."""
+    spark = named_tables[0][1].sparkSession
+    earlier = read_log(spark, log_path, StructType().add("id_registro", LongType()),
+                       earlier_runs(spark, log_path, run.run_date))
+    return append_run(audit.table_row_counts(named_tables, run, earlier.count() + 1), log_path, run.run_id)
+
+
+TABLE_SIZE_LOG_SQL = """
+WITH months AS (SELECT m, last_day(make_date(2020, m::INTEGER, 1)) AS day FROM range(1, 13) r(m)),
+dated AS (
+    SELECT 1 AS k, Fecha FROM venta UNION ALL SELECT 2, Fecha FROM gasto UNION ALL SELECT 3, Fecha FROM compra
+)
+SELECT (3 * (m - 1) + k)::BIGINT AS id_registro, tabla, day::TIMESTAMP AS fecha_hora,
+    (SELECT count(*) FROM dated d WHERE d.k = t.k AND d.Fecha <= day) AS cantidadRegistros
+FROM months, (VALUES (1, 'venta'), (2, 'gasto'), (3, 'compra')) t(k, tabla)
+"""
+
+
+def table_size_log(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
+    """The stored log of table sizes after one run at the end of each month of ``year``."""
+    t, log_path = tables(spark, tables_dir), f"{output_dir(spark, tables_dir, 'table_size_log')}/{year}"
+    runs = []
+    for month in range(1, 13):
+        day = dt.date(year, month, calendar.monthrange(year, month)[1])
+        runs.append(RunInfo(DEFAULT_RUN.user, dt.datetime.combine(day, dt.time()), day))
+        sizes = append_table_sizes([(n, getattr(t, n).where(F.col("Fecha") <= F.lit(day)))
+                                    for n in ("venta", "gasto", "compra")], log_path, runs[-1])
+    return read_log(spark, log_path, sizes.schema, [r.run_id for r in runs]).drop("run_id")
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN) -> DataFrame:
-    """One row-count log entry per warehouse table for the run."""
+    """One row-count log entry per warehouse table for the run, appended to the stored log."""
     t = tables(spark, tables_dir)
     names = ["venta", "venta_novedades", "cliente", "cliente_novedades"]
-    return audit.table_row_counts([(n, getattr(t, n)) for n in names], run)
+    return append_table_sizes([(n, getattr(t, n)) for n in names],
+                              output_dir(spark, tables_dir, "table_row_counts"), run)
 
 
 def _price_fix_condition():
@@ -243,10 +306,10 @@ def audit_deletes(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_R
 
 
 def audit_messages(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN) -> DataFrame:
-    """Numbered text audit message per student, all students counting as inserted."""
+    """Stored, numbered text audit message per student, all students counting as inserted."""
     alumno = tables(spark, tables_dir).alumno
-    return audit.audit_messages(alumno, STUDENT_MESSAGE_PREFIX, "cedulaIdentidad",
-                                ["nombre", "apellido"], run)
+    messages = audit.audit_messages(alumno, STUDENT_MESSAGE_PREFIX, "cedulaIdentidad", ["nombre", "apellido"], run)
+    return append_run(messages, output_dir(spark, tables_dir, "audit_messages"), run.run_id)
 
 
 def student_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nightload.operators import changes
 from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, tables
-from nightload.sources.sinks import write_snapshot
+from nightload.sources.sinks import earlier_runs, read_run, write_snapshot
 
 _VALUES = ", ".join(changes.LOG_VALUES)
 
@@ -47,10 +47,21 @@ def apply_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_customer_history(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN,
                          out_dir: str | None = None) -> DataFrame:
-    """Write the history table (superseded versions closed, new ones appended) for the run."""
+    """Write the history table (superseded versions closed, new ones appended) for the run.
+
+    It continues the history that the latest earlier run stored: log entries already in it
+    are left out, and master customers it lacks join with their current row.
+    """
     out_dir = out_dir or output_dir(spark, tables_dir, "customer_history")
     t = tables(spark, tables_dir)
-    history = changes.customer_history(t.cliente, t.cliente_cambios)
+    start, log = changes.initial_history(t.cliente), t.cliente_cambios
+    earlier = earlier_runs(spark, out_dir, run.run_date)
+    if earlier:
+        stored = read_run(spark, out_dir, earlier[-1], changes.keep_history(start, log).schema)
+        known = stored.select("IdCliente", F.col("seq_from").alias("seq")).where("seq IS NOT NULL")
+        log = log.join(known, ["IdCliente", "seq"], "left_anti")
+        start = stored.unionByName(start.join(stored, "IdCliente", "left_anti"))
+    history = changes.keep_history(start, log)
     return write_snapshot(history, f"{out_dir}/run_id={run.run_id}")
 
 
@@ -79,7 +90,6 @@ def late_change_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     never by time. Repeated entries count once; ``seconds_late`` is whole seconds elapsed. The latest earlier stamp is a running
     maximum over the whole log in ``seq`` order, computed across range partitions.
     """
-    from pyspark.sql import functions as F
     from nightload.functions.sequence import running_max
     log = tables(spark, tables_dir).cliente_cambios.select("seq", "IdCliente", "op", "changed_at")
     entries = log.dropDuplicates(["seq"])

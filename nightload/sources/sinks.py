@@ -8,6 +8,7 @@ operator of the warehouse removes them.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +52,33 @@ def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
     return write_snapshot(df, f"{path}/run_id={run_id}")
 
 
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Current version of the table at ``path``; no rows if it was never written."""
+    found = _current(spark, path)
+    return spark.read.schema(schema).parquet(found) if found else spark.createDataFrame([], schema)
+
+
 def read_run(spark: SparkSession, path: str, run_id: str, schema: StructType) -> DataFrame:
     """Current rows of one run of a log; none if the run never wrote."""
-    found = _current(spark, f"{path}/run_id={run_id}")
-    return spark.read.schema(schema).parquet(found) if found else spark.createDataFrame([], schema)
+    return read_snapshot(spark, f"{path}/run_id={run_id}", schema)
+
+
+def earlier_runs(spark: SparkSession, path: str, run_date: dt.date) -> list[str]:
+    """Ids of the runs of a log dated before ``run_date``, oldest first.
+
+    Run ids end in their ISO date. Only runs with a complete output count, and never those
+    of ``run_date`` itself, so a rerun starts from the same state as the first attempt.
+    """
+    ids = [f.removeprefix("run_id=") for f in folders(spark, path) if f.startswith("run_id=")]
+    early = [i for i in ids if i[-10:] < run_date.isoformat() and _current(spark, f"{path}/run_id={i}")]
+    return sorted(early, key=lambda i: (i[-10:], i))
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Current rows of all runs of a log, with their ``run_id``."""
+def read_log(spark: SparkSession, path: str, schema: StructType, run_ids: list[str] | None = None) -> DataFrame:
+    """Current rows of all runs of a log (or of ``run_ids``), with their ``run_id``."""
     full = StructType([*schema.fields, StructField("run_id", StringType())])
-    runs = [_current(spark, f"{path}/{f}") for f in folders(spark, path) if f.startswith("run_id=")]
-    found = [r for r in runs if r]
+    names = folders(spark, path) if run_ids is None else [f"run_id={i}" for i in run_ids]
+    found = [r for r in (_current(spark, f"{path}/{f}") for f in names if f.startswith("run_id=")) if r]
     if not found:
         return spark.createDataFrame([], full)
     rows = spark.read.option("basePath", path).schema(full).parquet(*found)
