@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from nightload.functions.dates import date_key, year_range
@@ -10,6 +12,8 @@ from nightload.operators import reports
 from nightload.operators.quality import history_outliers as screen_history
 from nightload.operators.sales import FEED_COLUMNS, new_rows
 from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, tables
+from nightload.plans.sales_load import LOAD_NEW_SALES_SQL, load_new_sales_job
+from nightload.sources.sinks import append_run, earlier_runs, read_log, write_snapshot
 
 SALES_COLUMNS = ["IdVenta", "Fecha", "Fecha_Entrega", "IdCanal", "IdCliente", "IdSucursal",
                  "IdEmpleado", "IdProducto", "Precio", "Cantidad", "Outlier"]
@@ -191,30 +195,45 @@ def history_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screen_history(tables(spark, tables_dir).venta)
 
 
-def run_initial_fact_load(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN,
-                          out_dir: str | None = None) -> DataFrame:
-    """Write the initial sales fact with date, branch and product surrogate keys.
+INITIAL_FACT_KEYS = ["IdFecha", "Fecha", "IdSucursal", "IdProducto", "IdProductoFecha", "IdSucursalFecha",
+                     "IdProductoSucursalFecha"]
 
-    Keys: ``IdFecha`` is the yyyymmdd date key; the combined keys join the product
-    and/or branch code with the date key (``product-date``, ``branch-date``,
-    ``product-branch-date``), where a missing code reads ``unknown``. Sales whose date is missing from the calendar are not
-    loaded. The table is partitioned by year so later date-bounded loads prune it.
+
+def _initial_fact_rows(sales: DataFrame, dates: DataFrame) -> DataFrame:
+    """Fact rows of the sales whose date is in ``dates``.
+
+    ``IdFecha`` is the yyyymmdd date key; the combined keys join the product and/or branch
+    code with it (``product-date``, ``branch-date``, ``product-branch-date``), where a
+    missing code reads ``unknown``.
     """
-    out_dir = out_dir or output_dir(spark, tables_dir, "fact_inicial")
-    t = tables(spark, tables_dir)
-    cal = t.calendario.select(F.col("fecha").alias("Fecha"), "anio")
-    sales = t.venta.select("IdVenta", "Fecha", "IdSucursal", "IdProducto", "Precio", "Cantidad")
     fid = date_key("Fecha")
     product, branch = (F.coalesce(F.col(c).cast("string"), F.lit("unknown")) for c in ("IdProducto", "IdSucursal"))
-    fact = sales.join(cal, "Fecha").select(
+    return sales.join(dates, "Fecha").select(
         fid.alias("IdFecha"), "Fecha", "IdSucursal", "IdProducto",
         F.concat_ws("-", product, fid).alias("IdProductoFecha"),
         F.concat_ws("-", branch, fid).alias("IdSucursalFecha"),
         F.concat_ws("-", product, branch, fid).alias("IdProductoSucursalFecha"),
         "IdVenta", "Precio", "Cantidad", "anio")
-    path = f"{out_dir}/run_id={run.run_id}"
-    fact.write.mode("overwrite").partitionBy("anio").parquet(path)
-    return spark.read.parquet(path).drop("anio")
+
+
+def _append_initial_fact(sales: DataFrame, calendar: DataFrame, out_dir: str, run: RunInfo) -> DataFrame:
+    """Append the run's fact rows, partitioned by year, and report sales without a calendar date."""
+    dates = calendar.select(F.col("fecha").alias("Fecha"), "anio")
+    sales = sales.select("IdVenta", "Fecha", "IdSucursal", "IdProducto", "Precio", "Cantidad")
+    append_run(sales.join(dates, "Fecha", "left_anti"), f"{out_dir}/ventas_sin_calendario", run.run_id)
+    return write_snapshot(_initial_fact_rows(sales, dates), f"{out_dir}/fact_inicial/run_id={run.run_id}",
+                          ("anio",)).drop("anio")
+
+
+def run_initial_fact_load(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the initial sales fact with date, branch and product surrogate keys.
+
+    Sales whose date is missing from the calendar are reported apart
+    (``ventas_sin_calendario``), not loaded.
+    """
+    t = tables(spark, tables_dir)
+    return _append_initial_fact(t.venta, t.calendario, out_dir or output_dir(spark, tables_dir, "fact_inicial"), run)
 
 
 def initial_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,6 +241,46 @@ def initial_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_initial_fact_load(spark, tables_dir)
 
 
+EXTEND_INITIAL_FACT_SQL = f"""
+WITH added AS ({LOAD_NEW_SALES_SQL}),
+grown AS (
+    SELECT Fecha, IdSucursal, IdProducto FROM venta UNION ALL SELECT Fecha, IdSucursal, IdProducto FROM added
+),
+named AS (
+    SELECT *, strftime(Fecha, '%Y%m%d') AS d, coalesce(IdProducto::VARCHAR, 'unknown') AS p,
+        coalesce(IdSucursal::VARCHAR, 'unknown') AS b
+    FROM grown WHERE Fecha IN (SELECT fecha FROM calendario)
+)
+SELECT d::INTEGER AS IdFecha, Fecha, IdSucursal, IdProducto, p || '-' || d AS IdProductoFecha,
+    b || '-' || d AS IdSucursalFecha, p || '-' || b || '-' || d AS IdProductoSucursalFecha
+FROM named
+WHERE Fecha > coalesce((SELECT max(Fecha) FROM venta WHERE Fecha IN (SELECT fecha FROM calendario)), DATE '0001-01-01')
+"""
+
+
+def run_extend_initial_fact(sales: DataFrame, calendar: DataFrame, out_dir: str, run: RunInfo) -> DataFrame:
+    """Append to the stored initial fact the ``sales`` dated after its last date; returns the rows added.
+
+    The last date is that of runs dated before ``run``, so a rerun replaces its own rows.
+    """
+    spark, path = sales.sparkSession, f"{out_dir}/fact_inicial"
+    stored = read_log(spark, path, sales.select("Fecha").schema, earlier_runs(spark, path, run.run_date))
+    last = stored.agg(F.max("Fecha")).first()[0]
+    later = sales if last is None else sales.where(F.col("Fecha") > F.lit(last))
+    return _append_initial_fact(later, calendar, out_dir, run)
+
+
+def extend_initial_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the day after the initial load adds to its fact table, once new sales are loaded."""
+    out_dir, t = output_dir(spark, tables_dir, "extend_initial_fact"), tables(spark, tables_dir)
+    run_initial_fact_load(spark, tables_dir, DEFAULT_RUN, out_dir)
+    columns = ["IdVenta", "Fecha", "IdSucursal", "IdProducto", "Precio", "Cantidad"]
+    grown = t.venta.select(*columns).unionByName(load_new_sales_job(spark, tables_dir).select(*columns))
+    day = dt.timedelta(days=1)
+    next_run = RunInfo(DEFAULT_RUN.user, DEFAULT_RUN.ts + day, DEFAULT_RUN.run_date + day)
+    return run_extend_initial_fact(grown, t.calendario, out_dir, next_run).select(*INITIAL_FACT_KEYS)
+
+
 BRANCH_MONTHLY_RESULT_SQL = """
 WITH bought AS (
     SELECT IdProducto, Fecha, Precio FROM compra WHERE Precio IS NOT NULL

@@ -36,10 +36,10 @@ def _current(spark: SparkSession, path: str) -> str | None:
     return f"{path}/{done[-1]}" if done else None
 
 
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
+def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the new version of the table at ``path`` and read it back."""
     target = f"{path}/attempt={time.time_ns():020d}"
-    df.write.parquet(target)
+    df.write.partitionBy(*partition_by).parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
