@@ -12,6 +12,8 @@ from nightload.plans import change_jobs
 from nightload.plans.audit_jobs import append_table_sizes
 from nightload.plans.daily_load import load_days, run_daily_load
 from nightload.run import DEFAULT_RUN, RunInfo
+from nightload.sources import delimited
+from nightload.sources.schemas import CUSTOMER_FEED
 from nightload.sources.sinks import read_log
 from nightload.sources.tables import read_table
 from tests.oracle import duck, rows_of_duck, rows_of_spark
@@ -70,3 +72,16 @@ def test_table_size_ids_continue_and_a_rerun_adds_none(spark, scratch):
     stored = read_log(spark, f"{scratch}/log", sizes.schema).orderBy("id_registro").collect()
     assert [(r.id_registro, r.tabla, r.cantidadRegistros) for r in stored] == [
         (1, "a", 3), (2, "b", 0), (3, "a", 3), (4, "b", 0)]
+
+
+def test_malformed_customer_line_is_reported(spark, data_dir, scratch):
+    d = os.path.join(data_dir, "odd")
+    feed = f"{scratch}/customers"
+    delimited.write_delimited(read_table(spark, d, "cliente_novedades"), feed, ";", '"')
+    with open(f"{feed}/extra.csv", "w") as f:
+        header = ";".join(x.name for x in CUSTOMER_FEED.fields)
+        f.write(f"{header}\nnot a number;made up for the test\n")
+    run_daily_load(spark, d, f"{scratch}/out", customers_csv=feed)
+    report = read_log(spark, f"{scratch}/out/cliente_lineas_invalidas", delimited.read_quoted_csv(
+        spark, feed, CUSTOMER_FEED)[1].schema)
+    assert report.count() == 1
