@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import acos, comb, pi
 
 import numpy as np
@@ -63,13 +64,18 @@ def _recall(plan: list[tuple[int, int, int]], bits: int, cosine: float) -> float
 
 
 def table_plan(n: int, bits: int, cosine: float, recall: float) -> list[tuple[int, int, int]]:
-    """Segments and radii for ``n`` codes: the smallest balls that reach ``recall`` at ``cosine``."""
-    widths = [(s, w) for s, w, _ in segment_plan(n, 3)]
-    for radius in range(4):
-        plan = [(s, w, radius) for s, w in widths]
-        if _recall(plan, bits, cosine) >= recall:
-            break
-    return plan
+    """Segments and radii for ``n`` codes that reach ``recall`` at ``cosine``.
+
+    Segments are as wide as ``n`` codes need, with the smallest balls that do. Where no ball is
+    wide enough there are more and shorter segments; their fuller entries are compared in blocks.
+    """
+    for count in range(len(segment_plan(n, 3)), BITS + 1):
+        edges = [BITS * k // count for k in range(count + 1)]
+        for radius in range(4):
+            plan = [(a, b - a, radius) for a, b in pairwise(edges)]
+            if _recall(plan, bits, cosine) >= recall:
+                return plan
+    raise ValueError(f"no tables find pairs at cosine {cosine} with a chance of {recall}")
 
 
 def _first_meeting(number: int, plan: list[tuple[int, int, int]], differ: Column) -> Column:
