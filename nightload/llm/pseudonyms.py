@@ -16,8 +16,11 @@ ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}"
-CARD = r"\d(?:[ \-]?\d){12,18}"
-PATTERN = rf"{EMAIL}|\b{KEY}\b|\b{SECRET}|(?<![\w.])(?:{ADDRESS}|{DATE}|{SOCIAL}|{CARD})(?![\w]|\.\d)|(?<!\w){PHONE}(?!\w)"
+#: Card numbers as they are written, the longest first: a group of three may belong to the number or follow it.
+CARDS = [r"\d{4}(?:[ \-]\d{4}){3}[ \-]\d{3}",
+         r"\d{13,19}|\d{4}(?:[ \-]\d{4}){3}|\d{4}[ \-]\d{6}[ \-]\d{4,5}|\d{4}(?:[ \-]\d{3}){3}|\d{6}[ \-]\d{13}"]
+BEFORE, AFTER = r"(?<![\w.])", r"(?![\w]|\.\d)"
+PATTERN = rf"{EMAIL}|\b{KEY}\b|\b{SECRET}|{BEFORE}(?:{ADDRESS}|{DATE}|{SOCIAL}){AFTER}|(?<!\w){PHONE}(?!\w)"
 
 
 def _noise(key: str, number: Column, *parts: Column) -> Column:
@@ -57,6 +60,18 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda a, x: a + F.coalesce(x, F.lit(0)))
 
 
+def _pattern(text: Column) -> Column:
+    """``PATTERN`` and the valid card numbers of ``text``.
+
+    Numbers are tried from every group of digits on, so that one standing next to a card number
+    can't hide it. Only those with a right check digit are looked for in the text.
+    """
+    tried = F.concat(*[F.regexp_extract_all(text, F.lit(f"{BEFORE}(?=({card}){AFTER})"), F.lit(1)) for card in CARDS])
+    valid = F.array_distinct(F.filter(tried, lambda c: _luhn_sum(F.regexp_replace(c, "[^0-9]", "")) % 10 == 0))
+    cards = F.concat(F.lit(f"{PATTERN}|{BEFORE}(?=\\d)(?:"), F.array_join(valid, "|"), F.lit(f"){AFTER}"))
+    return F.when(F.size(valid) > 0, cards).otherwise(F.lit(PATTERN))
+
+
 def _refilled(pattern: Column, digits: Column) -> Column:
     """``pattern`` with its digits replaced by ``digits`` in turn."""
     def put(s: Column, char: Column) -> Column:
@@ -141,10 +156,11 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     no rows.
     """
     text = F.col("text")
-    found = F.when(text.rlike("[0-9@=]"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
+    found = F.when(text.rlike("[0-9@=]"), F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("pattern", _pattern(text))
+            .withColumn("found", F.coalesce(found, F.array().cast("array<string>"))))
     kinds = F.filter(F.transform("found", kind_of), lambda k: k.isNotNull())
-    pieces = F.arrays_zip(F.split(text, PATTERN, -1).alias("gap"), F.transform("found", lambda v: pseudonym(v, key)).alias("new"))
+    pieces = F.arrays_zip(F.split(text, F.col("pattern"), -1).alias("gap"), F.transform("found", lambda v: pseudonym(v, key)).alias("new"))
     rebuilt = F.array_join(F.transform(pieces, lambda p: F.concat(F.coalesce(p["gap"], F.lit("")), F.coalesce(p["new"], F.lit("")))), "")
     return rows.select(F.col("id").alias(id_col), F.when(F.size("found") > 0, rebuilt).otherwise(text).alias("text"),
                        F.size(kinds).alias("n_values"), F.array_join(F.sort_array(F.array_distinct(kinds)), ",").alias("kinds"))
