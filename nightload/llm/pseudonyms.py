@@ -11,7 +11,7 @@ FIRST_DAY, DAY_ROWS, DAY_COLUMNS = "1900-01-01", 250, 292
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+\-]*@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
 KEY = r"AKIA[A-Z0-9]{16}"
-SECRET = r"(?:password|passwd|token|secret|api_key) ?[=:] ?\"?[A-Za-z0-9+/_\-]{8,}"
+SECRET = r"(?i:password|passwd|token|secret|api_key) ?[=:] ?\"?[A-Za-z0-9+/_\-]{8,}"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
@@ -112,7 +112,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The value's pseudonym, in its own format and valid like it; unvalidated numbers stay."""
     digits, kind = F.regexp_replace(value, "[^0-9]", ""), kind_of(value)
     local = F.substring_index(value, "@", 1)
-    head = F.regexp_extract(value, r"^(?:AKIA|[a-z_]+ ?[=:] ?\"?)", 0)
+    head = F.regexp_extract(value, r"^(?:AKIA|[A-Za-z_]+ ?[=:] ?\"?)", 0)
     body = _feistel(F.substring(digits, F.lit(1), F.char_length(digits) - 1), key)
     check = F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda x: F.lpad(F.conv(x, 10, 2), 8, "0")), "")
@@ -156,7 +156,7 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     no rows.
     """
     text = F.col("text")
-    found = F.when(text.rlike("[0-9@=]"), F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    found = F.regexp_extract_all(text, F.col("pattern"), F.lit(0))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("pattern", _pattern(text))
             .withColumn("found", F.coalesce(found, F.array().cast("array<string>"))))
     kinds = F.filter(F.transform("found", kind_of), lambda k: k.isNotNull())
