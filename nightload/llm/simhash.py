@@ -129,6 +129,19 @@ def _linked_halfway(crowd: DataFrame, max_distance: int) -> DataFrame:
             .select(F.greatest("fp", "b").alias("a"), F.least("fp", "b").alias("b")).distinct())
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """``near_copies`` with the component's root, its smallest fingerprint: ids can be null or repeat, roots can't."""
+    prints = checkpointed(docs.select(F.col(id_col).alias("_id"), fingerprint(F.col(text_col), shingle_words).alias("fp")))
+    distinct = checkpointed(prints.groupBy("fp").agg(F.min("_id").alias("_id")))
+    groups = connected_components(close_pairs(distinct.select("fp"), max_distance), "a", "b")
+    rooted = (distinct.join(groups, distinct.fp == groups.node, "left")
+              .select("fp", "_id", F.coalesce("component", "fp").alias("root")))
+    names = rooted.groupBy("root").agg(F.min("_id").alias("component_id"))
+    named = rooted.join(names, "root").select("fp", "component_id", "root")
+    return prints.join(named, "fp").select(
+        F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", F.col("root").alias("_root"))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row per row of ``docs``: its id, fingerprint (16 hex digits) and component_id.
@@ -139,23 +152,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     name a component only where it has no other id (then it is null). An empty table gives
     no rows. Other columns of ``docs`` are not looked at.
     """
-    prints = checkpointed(docs.select(F.col(id_col).alias("_id"), fingerprint(F.col(text_col), shingle_words).alias("fp")))
-    distinct = checkpointed(prints.groupBy("fp").agg(F.min("_id").alias("_id")))
-    groups = connected_components(close_pairs(distinct.select("fp"), max_distance), "a", "b")
-    rooted = (distinct.join(groups, distinct.fp == groups.node, "left")
-              .select("fp", "_id", F.coalesce("component", "fp").alias("root")))
-    names = rooted.groupBy("root").agg(F.min("_id").alias("component_id"))
-    named = rooted.join(names, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select(
-        F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words, max_distance).drop("_root")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with one document left of each component (the one that names it), all columns kept."""
-    groups = near_copies(docs, id_col, text_col, shingle_words, max_distance)
+    groups = _grouped(docs, id_col, text_col, shingle_words, max_distance)
     kept = (groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-            .groupBy("component_id").agg(F.min("fingerprint").alias("_mark"))
+            .groupBy("_root", "component_id").agg(F.min("fingerprint").alias("_mark"))
             .select(F.coalesce("component_id", F.lit(MISSING_ID)).alias("_id"), "_mark"))
     mark = F.lower(F.lpad(F.hex(fingerprint(F.col(text_col), shingle_words)), 16, "0"))
     return keep_documents(docs, kept, id_col, mark)

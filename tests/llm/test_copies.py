@@ -132,6 +132,14 @@ def test_near_copies_of_odd_rows(spark):
         assert empty(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_null_or_repeated_ids_stay(spark):
+    # Made-up texts, each twice.
+    words = {None: ["apples", "rivers", "engines", "poems"], 7: ["winter", "copper", "violins"]}
+    rows = [(i, f"{w} text about {w} alone") for i in words for w in words[i]]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows * 2, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_hashes_are_of_the_normalised_text(spark):
     row = exact_dedup.exact_copies(spark.createDataFrame([(1, "ABC É")], "doc_id long, text string")).first()
     assert row.text_sha256 == hashlib.sha256("abc É".encode()).hexdigest()
