@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nightload.llm.common import id_remainder
+from nightload.llm.compression import screen_texts
 from nightload.llm.exact_dedup import exact_copies
 from nightload.llm.language import identify_languages
 from nightload.llm.licenses import scan_licenses
@@ -99,3 +100,8 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | Non
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every embedding, how many others are nearly the same and which one stands for them."""
     return similar_vectors(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
+
+
+def screened_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are neither too short, nor repetitive, nor noise, with the counts behind it."""
+    return screen_texts(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
