@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+#: Memory that the ids of known words may take in a worker, and what an entry takes beside word and ids.
+CACHE_BYTES, ENTRY_BYTES = 200_000_000, 190
 #: White space to str.split() that the tokenizer takes for characters.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -23,44 +24,52 @@ class WordIds:
     """Token ids (little-endian, 32 bits each) of the words met so far.
 
     The vocabulary never joins characters across white space, so a text's ids are those of its
-    words in a row, and a frequent word needs to be encoded only once in a task. The cache
-    starts anew when it holds ``CACHED_WORDS``.
+    words in a row, and a frequent word needs to be encoded only once by a worker. The cache
+    starts anew when it has taken ``limit`` bytes.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.ids = tokenizer, {}
+    def __init__(self, tokenizer: Tokenizer, limit: int):
+        self.tokenizer, self.limit, self.ids, self.bytes = tokenizer, limit, {}, 0
         self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in bytes."""
-        ids = self.ids
-        if len(ids) > CACHED_WORDS:
+        ids, odd = self.ids, (*SEPARATORS, *self.specials)
+        if self.bytes > self.limit:
             ids.clear()
-        odd = (*SEPARATORS, *self.specials)
-        split = [[t] if any(s in t for s in odd) else t.split() for t in texts]
-        new = [w for w in set().union(*split) if w not in ids]
+            self.bytes = 0
+        split = [None if any(s in t for s in odd) else t.split() for t in texts]
+        new = [w for w in set().union(*filter(None, split)) if w not in ids]
         for some in batched(new, 2000):  # an encoding takes far more memory than its ids
-            for word, code in zip(some, self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)):
-                ids[word] = struct.pack(f"<{len(code.ids)}I", *code.ids)
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+            for word, code in zip(some, self._encoded(list(some))):
+                ids[word] = code
+                self.bytes += len(word) + len(code) + ENTRY_BYTES
+        return [self._encoded([text])[0] if words is None else b"".join(map(ids.__getitem__, words))
+                for text, words in zip(texts, split)]
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(c.ids)}I", *c.ids) for c in codes]
 
 
 @cache
-def _tokenizer(path: str) -> Tokenizer:
+def _word_ids(path: str, cache_bytes: int) -> WordIds:
+    """One cache for all tasks of a worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path)
+    return WordIds(Tokenizer.from_file(path), cache_bytes)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 max_tokens: int = 4096, end_id: int = 1) -> DataFrame:
+                 max_tokens: int = 4096, end_id: int = 1, cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """Tokenizes whole texts and cuts those of over ``max_tokens`` ids, the closing ``end_id`` included.
 
     Columns: the id, piece (from 0), start (ids of the document before it), length, and ids
     (binary, little-endian unsigned 32-bit). A null text counts as empty and is one piece that
     holds ``end_id`` alone. ``tokenizer_file`` must be readable under that path by every worker.
+    A worker keeps up to ``cache_bytes`` of words and their ids; fewer cost time.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end, step = WordIds(_tokenizer(tokenizer_file)), struct.pack("<I", end_id), 4 * max_tokens
+        words, end, step = _word_ids(tokenizer_file, cache_bytes), struct.pack("<I", end_id), 4 * max_tokens
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
@@ -123,8 +132,9 @@ def pack(pieces: DataFrame, keys: list[str], expected: int, capacity: int = 4096
     """Adds sequence_id and offset to ``pieces``, whose column length is at most ``capacity``.
 
     The pieces (``expected`` says roughly how many there are) are dealt to tasks by a hash of
-    ``keys``, about ``rows_per_task`` each, and every task fills its own sequences. So the number of tasks grows with the input, and each leaves
-    only its last few sequences partly empty. A task takes its pieces in a fixed order, longest
+    ``keys``, about ``rows_per_task`` each, and every task fills its own sequences. With a column of
+    their content among the keys, pieces without an id spread too. So the number of tasks grows with
+    the input, and each leaves only its last few sequences partly empty. A task takes its pieces in a fixed order, longest
     first, so a task that runs again after a lost executor gives the same sequences.
     """
     tasks = max(1, -(-expected // rows_per_task))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,8 +57,8 @@ def test_quality_of_odd_rows(spark):
     for labels in ([], [(1, 1)], [(3, None), (None, 0)]):
         model = quality.learn_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
         scored = quality.score_quality(docs, model)
-        assert scored.columns == [*docs.columns, "_quality"]
-        assert all(r["_quality"] > 0.99 for r in scored.collect()) and scored.count() == len(ODD)
+        assert scored.select("row.*").columns == docs.columns
+        assert all(r.score > 0.99 for r in scored.collect()) and scored.count() == len(ODD)
     assert quality.score_quality(docs.limit(0), model).count() == 0
 
 
@@ -121,6 +122,28 @@ def test_pieces_hold_the_tokenizer_s_ids_and_fit(spark):
         assert sum(n for _, n in parts) <= 64
 
 
+def test_packed_documents_have_the_digests_of_their_ids(spark, data_dir):
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    path = os.path.join(data_dir, "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{path}/documents.parquet").collect()}
+    pieces = jobs.packed_sequences(spark, path).collect()
+    assert {p.doc_id for p in pieces} == set(texts)
+    ids = {i: [*own.encode(t, add_special_tokens=False).ids, 1] for i, t in texts.items()}
+    for p in pieces:
+        piece = ids[p.doc_id][p.start:p.start + p.length]
+        assert p.ids_crc32 == zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
+    assert sum(p.length for p in pieces) == sum(map(len, ids.values()))
+
+
+@pytest.mark.parametrize("limit", [1, 3, 1000])
+def test_a_full_cache_starts_anew(limit):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, own = packing.WordIds(Tokenizer.from_file(path), limit), Tokenizer.from_file(path)
+    for text in ("one two", "two three <|endoftext|>", "one", ""):
+        assert words.encode([text]) == [struct.pack(f"<{len(c)}I", *c) for c in [own.encode(text, add_special_tokens=False).ids]]
+    assert all("<" not in w for w in words.ids)
+
+
 @pytest.mark.parametrize("limit", [1, 3, 1000])
 def test_open_bins_take_the_best_fit(limit):
     rng, bins, free = random.Random(limit), packing.OpenBins(50, limit), {}
