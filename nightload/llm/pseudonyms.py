@@ -9,7 +9,9 @@ ROUNDS = 6
 #: Days from 1900-01-01 that dates are permuted within: 250 * 292 of them, to the end of 2099.
 FIRST_DAY, DAY_ROWS, DAY_COLUMNS = "1900-01-01", 250, 292
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+\-]*@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
+#: Possessive (++), and never from within a name on, so that a text without spaces is read only once.
+EMAIL = (r"(?<![A-Za-z0-9._%+\-])(?=[._%+\-]*+[A-Za-z0-9])[A-Za-z0-9._%+\-]++"
+         r"@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)++")
 KEY = r"AKIA[A-Z0-9]{16}"
 SECRET = r"(?i:password|passwd|token|secret|api_key) ?[=:] ?\"?[A-Za-z0-9+/_\-]{8,}"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
@@ -23,22 +25,28 @@ BEFORE, AFTER = r"(?<![\w.])", r"(?![\w]|\.\d)"
 PATTERN = rf"{EMAIL}|\b{KEY}\b|\b{SECRET}|{BEFORE}(?:{ADDRESS}|{DATE}|{SOCIAL}){AFTER}|(?<!\w){PHONE}(?!\w)"
 
 
-def _noise(key: str, number: Column, *parts: Column) -> Column:
-    """A keyed random number (60 bits) for a round and what the other half holds."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), number.cast("string"), *[p.cast("string") for p in parts]), 256)
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+def _digest(key: str | Column, *parts: Column) -> Column:
+    return F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256)
+
+
+def _noise(key: str | Column, *parts: Column) -> Column:
+    """A keyed random number (60 bits), as for a round and what the other half holds."""
+    return F.conv(F.substring(_digest(key, *parts), 1, 15), 16, 10).cast("long")
 
 
 def _turned(half: Column, other: Column, number: Column, key: str) -> Column:
     """``half`` with each letter and digit moved on within its own alphabet, by the other half's noise."""
-    def moved(char: Column, place: Column) -> Column:
-        by, out = _noise(key, number, other, place), char
+    def moved(char: Column, place: Column, seed: Column) -> Column:
+        by, out = _noise(seed, place), char
         for letters in (DIGITS, LOWER, UPPER):
             at = F.instr(F.lit(letters), char) - 1
             to = F.pmod(at + by, F.lit(len(letters))).cast("int")
             out = F.when((at >= 0) & (char != ""), F.substring(F.lit(letters), to + 1, F.lit(1))).otherwise(out)
         return out
-    return F.array_join(F.transform(F.split(half, ""), moved), "")
+    # An array of one digest, so that a long half is hashed once and not for every character.
+    seeds = F.array(_digest(key, number, other))
+    return F.element_at(F.transform(seeds, lambda seed: F.array_join(
+        F.transform(F.split(half, ""), lambda char, place: moved(char, place, seed)), "")), 1)
 
 
 def _feistel(text: Column, key: str) -> Column:
@@ -81,17 +89,34 @@ def _refilled(pattern: Column, digits: Column) -> Column:
     return F.aggregate(F.split(pattern, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("at")), put, lambda s: s["text"])
 
 
+def _numbered(number: Column, rows: int, columns: int, key: str) -> Column:
+    """Keyed permutation of the numbers below ``rows * columns``."""
+    start = F.struct(F.floor(number / columns).cast("long").alias("l"), F.pmod(number, F.lit(columns)).cast("long").alias("r"))
+
+    def step(s: Column, n: Column) -> Column:
+        return F.struct(
+            F.when(n % 2 == 0, F.pmod(s["l"] + _noise(key, n, s["r"]), F.lit(rows))).otherwise(s["l"]).cast("long").alias("l"),
+            F.when(n % 2 == 1, F.pmod(s["r"] + _noise(key, n, s["l"]), F.lit(columns))).otherwise(s["r"]).cast("long").alias("r"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step, lambda s: s["l"] * columns + s["r"])
+
+
 def _day(value: Column, key: str) -> Column:
     """Keyed permutation of the days from ``FIRST_DAY`` on."""
     number = F.datediff(value, F.lit(FIRST_DAY).cast("date"))
-    start = F.struct(F.floor(number / DAY_COLUMNS).cast("long").alias("l"), F.pmod(number, F.lit(DAY_COLUMNS)).cast("long").alias("r"))
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), _numbered(number, DAY_ROWS, DAY_COLUMNS, key).cast("int"))
 
-    def step(s: Column, n: Column) -> Column:
-        return F.struct(
-            F.when(n % 2 == 0, F.pmod(s["l"] + _noise(key, n, s["r"]), F.lit(DAY_ROWS))).otherwise(s["l"]).cast("long").alias("l"),
-            F.when(n % 2 == 1, F.pmod(s["r"] + _noise(key, n, s["l"]), F.lit(DAY_COLUMNS))).otherwise(s["r"]).cast("long").alias("r"))
-    mixed = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step, lambda s: s["l"] * DAY_COLUMNS + s["r"])
-    return F.date_add(F.lit(FIRST_DAY).cast("date"), mixed.cast("int"))
+
+def _social(digits: Column, key: str) -> Column:
+    """Keyed permutation of the valid social security numbers: areas 001 to 899 without 666, no part all zero."""
+    area, group, serial = (F.substring(digits, at, n).cast("long") for at, n in ((1, 3), (4, 2), (6, 4)))
+    row = area - F.when(area > 666, 2).otherwise(1)
+    mixed = F.array(_numbered((row * 99 + group - 1) * 9999 + serial - 1, 898, 99 * 9999, key))
+
+    def written(number: Column) -> Column:
+        row = F.floor(number / (99 * 9999))
+        parts = (row + F.when(row >= 665, 2).otherwise(1), F.floor(number / 9999) % 99 + 1, number % 9999 + 1)
+        return F.concat(*[F.lpad(p.cast("string"), n, "0") for p, n in zip(parts, (3, 2, 4))])
+    return F.element_at(F.transform(mixed, written), 1)
 
 
 def kind_of(value: Column) -> Column:
@@ -111,7 +136,9 @@ def kind_of(value: Column) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The value's pseudonym, in its own format and valid like it; unvalidated numbers stay."""
     digits, kind = F.regexp_replace(value, "[^0-9]", ""), kind_of(value)
-    local = F.substring_index(value, "@", 1)
+    start = F.char_length(F.regexp_extract(value, r"^[._%+\-]*", 0))
+    local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    name = F.substring(local, start + 1, F.char_length(local))
     head = F.regexp_extract(value, r"^(?:AKIA|[A-Za-z_]+ ?[=:] ?\"?)", 0)
     body = _feistel(F.substring(digits, F.lit(1), F.char_length(digits) - 1), key)
     check = F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
@@ -121,13 +148,13 @@ def pseudonym(value: Column, key: str) -> Column:
     day = _day(F.coalesce(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")), F.try_to_timestamp(value, F.lit("dd/MM/yyyy"))).cast("date"), key)
     prefix = F.regexp_extract(value, r"^\+\d{1,3}[ .\-]?", 0)
     number = F.substring(value, F.char_length(prefix) + 1, F.char_length(value))
-    return (F.when(kind == "email", F.concat(_feistel(local, key), F.substring(value, F.char_length(local) + 1, F.char_length(value))))
+    return (F.when(kind == "email", F.concat(F.substring(value, F.lit(1), start), _feistel(name, key), F.lit("@"), domain))
             .when(kind == "secret", F.concat(head, _feistel(F.substring(value, F.char_length(head) + 1, F.char_length(value)), key)))
             .when(kind == "address", mixed)
             .when(kind == "date", F.when(iso, F.date_format(day, "yyyy-MM-dd")).otherwise(F.date_format(day, "dd/MM/yyyy")))
             .when(kind == "card", _refilled(value, F.concat(body, check)))
             .when(kind == "phone", F.concat(prefix, _refilled(number, _feistel(F.regexp_replace(number, "[^0-9]", ""), key))))
-            .when(kind == "social", _refilled(value, _feistel(digits, key)))
+            .when(kind == "social", _refilled(value, _social(digits, key)))
             .otherwise(value))
 
 
