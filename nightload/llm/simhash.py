@@ -54,9 +54,11 @@ def segment_plan(n: int, max_distance: int) -> list[tuple[int, int, int]]:
     Segments are about two bits wider than log2(n), so that a table entry is rarely met by
     chance, however many fingerprints there are. With max_distance = m * q + a over m segments,
     two fingerprints that close differ by at most q bits in one of the first a + 1 segments or
-    by at most q - 1 in one of the others.
+    by at most q - 1 in one of the others. There are always two segments at least, as the ball of a
+    whole fingerprint has hundreds of thousands of values; beyond 2**30 fingerprints chance meetings
+    grow instead.
     """
-    count = max(1, min(max_distance + 1, BITS // (math.ceil(math.log2(max(2, n))) + 2)))
+    count = max(2, min(max_distance + 1, BITS // (math.ceil(math.log2(max(2, n))) + 2)))
     edges = [BITS * k // count for k in range(count + 1)]
     q, a = divmod(max_distance, count)
     plan = [(edges[k], edges[k + 1] - edges[k], q if k <= a else q - 1) for k in range(count)]
