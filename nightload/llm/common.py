@@ -43,5 +43,5 @@ def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str, mark: Column)
     All columns of ``docs`` come back unchanged. Rows equal in both are repeats of one
     document, of which one stays. A null id counts as one id of its own.
     """
-    named = docs.withColumns({"_id": F.coalesce(F.col(id_col), F.lit(MISSING_ID)), "_mark": mark})
-    return named.join(kept, ["_id", "_mark"], "left_semi").dropDuplicates(["_id", "_mark"]).drop("_id", "_mark")
+    named = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col), F.lit(MISSING_ID)).alias("_id"), mark.alias("_mark"))
+    return named.join(kept, ["_id", "_mark"], "left_semi").dropDuplicates(["_id", "_mark"]).select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -54,8 +55,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality"])
     held_out = id_remainder("doc_id", 5) == 0
     scored = score_quality(docs, learn_quality(docs, labels.where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), F.col("_quality").alias("score"),
-                         (F.col("_quality") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("row.doc_id", "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, path).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces, ["doc_id", "piece"], docs.count())
+    return pack(pieces, ["doc_id", "piece", "ids_crc32"], docs.count())
 
 
 def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,8 +93,10 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | Non
     """Every document with personal data replaced by pseudonyms of the same format.
 
     ``key`` decides the pseudonyms; by default the setting ``nightload.pseudonym.key`` of the session.
+    Without either, every call draws a key of its own and forgets it, so that nobody can undo the
+    pseudonyms, but those of two calls can't be linked.
     """
-    key = key or spark.conf.get("nightload.pseudonym.key", "nightload")
+    key = key or spark.conf.get("nightload.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonymise(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), key)
 
 

@@ -133,6 +133,6 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``_quality`` (0 to 1) added, from each row's whole text; null counts as empty."""
-    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), statistics(F.col(text_col)).alias("_s"))
-    return named.select("_row", "_s.*").select("_row.*", model.score().alias("_quality"))
+    """Every row of ``docs`` as a struct ``row``, and the ``score`` (0 to 1) of its whole text; null counts as empty."""
+    named = docs.select(F.struct("*").alias("row"), statistics(F.col(text_col)).alias("s"))
+    return named.select("row", "s.*").select("row", model.score().alias("score"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import duckdb
@@ -54,6 +55,19 @@ def test_index_chains_colliding_keys_and_splits_full_buckets(spark):
     assert sum(sizes) == 500 and max(sizes) <= 20
 
 
+def test_copies_with_colliding_keys_and_small_buckets(spark):
+    docs = spark.createDataFrame(ODD, SCHEMA)
+    want = sorted(exact_dedup.exact_copies(docs).collect(), key=str)
+    for capacity in (1, 3, None):
+        for key in (F.lit(7).cast("long"), F.length("norm").cast("long")):
+            assert sorted(exact_dedup.exact_copies(docs, capacity=capacity, key=key).collect(), key=str) == want
+
+
+def test_small_tables_fill_several_buckets(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    assert exact_dedup.index_texts(docs, "doc_id", "text").select("bucket").distinct().count() >= 8
+
+
 def components(nodes, linked):
     root = {n: n for n in nodes}
 
@@ -110,6 +124,18 @@ def test_close_pairs_give_the_components_of_all_pairs(spark, distance, limit):
     assert {v: got.get(v, v) for v in signed} == want
 
 
+@pytest.mark.parametrize("distance", range(7))
+def test_segments_find_all_close_fingerprints_with_few_masks(distance):
+    rng = random.Random(distance)
+    for n in (1, 10**5, 2**30, 2**30 + 1, 10**11):
+        plan = simhash.segment_plan(n, distance)
+        masks = sum(math.comb(width, r) for _, width, radius in plan for r in range(radius + 1))
+        assert masks <= (6100 if distance > 4 else 600)
+        for _ in range(300):
+            differ = sum(1 << b for b in rng.sample(range(64), distance))
+            assert any((differ >> start & (1 << width) - 1).bit_count() <= radius for start, width, radius in plan)
+
+
 def test_near_copies_match_brute_force(spark, data_dir):
     path = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text").collect()
