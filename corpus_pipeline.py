@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from nightload.llm.common import id_remainder
 from nightload.llm.exact_dedup import drop_exact_copies
@@ -21,17 +21,22 @@ from nightload.session import work_dir
 from nightload.sources.tables import read_table
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def _short_batches(spark: SparkSession) -> None:
-    """Hands texts to Python in batches of 1000 rows: all stages share a worker's memory, and texts are long."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    """Hands texts to Python in batches of 1000 rows: all stages share a worker's memory, and texts are long.
+
+    The setting has to last until a stage's result is written; ``run`` puts it back at its end.
+    """
+    spark.conf.set(BATCH_ROWS, "1000")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept (a score of 0.3 or more)."""
     _short_batches(spark)
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"]).where(id_remainder("doc_id", 5) != 0)
-    scored = score_quality(docs, learn_quality(docs, labels))
-    return scored.where(F.col("_quality") >= 0.3).drop("_quality")
+    return score_quality(docs, learn_quality(docs, labels)).where("score >= 0.3").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     _short_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(docs, path), ["doc_id", "piece"], docs.count())
+    return pack(token_pieces(docs, path, cache_bytes=60_000_000), ["doc_id", "piece", "ids"], docs.count())
 
 
 STAGES = [
@@ -73,7 +78,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the table ``documents`` and returns the packed pieces."""
     folder, docs = work_dir(spark, "corpus", uuid.uuid4().hex), read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    rows = spark.conf.get(BATCH_ROWS)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
+    finally:
+        spark.conf.set(BATCH_ROWS, rows)
     return docs
