@@ -43,11 +43,22 @@ def consecutive_ids(df: DataFrame, order: list[Column], id_col: str = "id",
 
     ``order`` must be sort expressions (``F.col(c).asc_nulls_last()`` and so on).
     Rows equal in every ordering column take consecutive ids in any order among
-    themselves. ``start`` may be a literal or a scalar Column (e.g. the last stored
+    themselves; the rest of their columns spreads them over several partitions. ``start`` may be a literal or a scalar Column (e.g. the last stored
     id plus one). The new column is placed first.
     """
-    cols = df.columns
-    local = _ranged(df, order, partitions)
+    local = _ranged(df, [*order, F.xxhash64(*df.columns).asc()], partitions)
+    return _numbered(local, df.columns, id_col, start)
+
+
+def row_ids(df: DataFrame, id_col: str = "id", start=1) -> DataFrame:
+    """Number the rows ``start, start+1, ...`` in any order, without sorting or shuffling them."""
+    ensure_checkpoint_dir(df.sparkSession)
+    local = df.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    return _numbered(local, df.columns, id_col, start)
+
+
+def _numbered(local: DataFrame, cols: list[str], id_col: str, start) -> DataFrame:
+    """Ids from each row's place in its partition and the sizes of the partitions before it."""
     pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,7 @@ User and time come from the run, fixed once by the caller, so logs are reproduci
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from nightload.functions.sequence import consecutive_ids
 from nightload.run import RunInfo
@@ -59,6 +59,16 @@ def count_log_by_day(log: DataFrame, ts_col: str = "fecha_hora", id_col: str = "
                     F.max_by(count_col, id_col).cast("long").alias("closing_count")))
 
 
+def daily_closing_counts(before_rows: Column, inserted: DataFrame, day_col: str) -> DataFrame:
+    """What ``count_log_by_day`` says of rows inserted in the order of their days, without a log entry for each.
+
+    The rows are counted per day; the running sum is over one row per day.
+    """
+    daily = inserted.groupBy(F.col(day_col).alias("dia")).agg(F.count(F.lit(1)).alias("rows_logged"))
+    so_far = F.sum("rows_logged").over(Window.orderBy("dia"))
+    return daily.select("dia", "rows_logged", (before_rows + so_far).cast("long").alias("closing_count"))
+
+
 def table_row_counts(named_tables: list[tuple[str, DataFrame]], run: RunInfo, first_id: int = 1) -> DataFrame:
     """One (id, table, time, rows) log row per table, ids from ``first_id`` in the given order."""
     parts = [df.agg(F.count(F.lit(1)).alias("cantidadRegistros"))
@@ -122,16 +132,16 @@ def audit_deletes(df: DataFrame, cond: Column, run: RunInfo, user_col: str = "us
     return remaining, log
 
 
-def audit_messages(inserted: DataFrame, prefix: str, key: str, parts: list[str], run: RunInfo
-                   ) -> DataFrame:
+def audit_messages(inserted: DataFrame, prefix: str, key: str, parts: list[str], run: RunInfo,
+                   first_id: int = 1) -> DataFrame:
     """A numbered text message per inserted row: prefix, key and parts, no separators.
 
-    A null part counts as empty text. Messages are numbered 1.. in ascending key.
+    A null part counts as empty text. Messages are numbered from ``first_id`` in ascending key.
     """
     text = F.concat(F.lit(prefix), F.col(key).cast("string"),
                     *[F.coalesce(F.col(p), F.lit("")) for p in parts])
     msgs = inserted.select(F.col(key), text.alias("descripcion"))
-    numbered = consecutive_ids(msgs, [F.col(key).asc_nulls_last()], "idAuditoria", start=1)
+    numbered = consecutive_ids(msgs, [F.col(key).asc_nulls_last()], "idAuditoria", start=first_id)
     return numbered.select("idAuditoria", "descripcion",
                            F.lit(run.ts).cast("timestamp_ntz").alias("fecha_y_hora"),
                            F.lit(run.user).alias("usuario"))

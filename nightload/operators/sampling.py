@@ -30,13 +30,10 @@ def _binomial_draws(cells: int, p: float, seed: int, with_cells: bool):
             if not with_cells:
                 yield pd.DataFrame({"key": pdf["key"].to_numpy(), "kept": k.astype("int64")})
                 continue
-            keys, picked = [], []
-            for key, n in zip(pdf["key"].to_numpy(), k):
-                if n > 0:
-                    keys.append(np.full(n, key))
-                    picked.append(rng.choice(cells, size=n, replace=False))
-            if keys:
-                yield pd.DataFrame({"key": np.concatenate(keys), "cell": np.concatenate(picked)})
+            drawn = np.flatnonzero(k)
+            if len(drawn):
+                picked = [rng.choice(cells, size=n, replace=False) for n in k[drawn]]
+                yield pd.DataFrame({"key": np.repeat(pdf["key"].to_numpy(), k), "cell": np.concatenate(picked)})
     return draw
 
 
@@ -52,14 +49,20 @@ def sample_size(customers: DataFrame, products: DataFrame, employees: DataFrame,
 def sample_triples(customers: DataFrame, products: DataFrame, employees: DataFrame, p: float,
                    seed: int = 0, key: str = "IdCliente",
                    product_order: list[str] = ("IdProducto",),
-                   employee_order: list[str] = ("IdSucursal", "CodigoEmpleado")) -> DataFrame:
-    """Kept triples as (customer key, product row columns, employee row columns)."""
+                   employee_order: list[str] = ("IdSucursal", "CodigoEmpleado"), limit: int | None = None) -> DataFrame:
+    """Kept triples as (customer key, product row columns, employee row columns).
+
+    ``limit`` leaves that many of them, chosen uniformly before products and employees are looked up.
+    """
     n_emp = employees.count()
     cells = products.count() * n_emp
     prod = consecutive_ids(products, [F.col(c).asc() for c in product_order], "_pidx", start=0)
     emp = consecutive_ids(employees, [F.col(c).asc() for c in employee_order], "_eidx", start=0)
     kept = customers.select(F.col(key).alias("key")).mapInPandas(
         _binomial_draws(cells, p, seed, with_cells=True), "key long, cell long")
+    if limit is not None:
+        # Top-k by a random key: each task keeps only its own k best.
+        kept = kept.orderBy(F.rand(seed)).limit(limit)
     kept = kept.select(F.col("key").alias(key),
                        F.floor(F.col("cell") / F.lit(n_emp)).cast("long").alias("_pidx"),
                        (F.col("cell") % F.lit(n_emp)).cast("long").alias("_eidx"))
@@ -77,11 +80,7 @@ def sample_day_sales(customers: DataFrame, products: DataFrame, employees: DataF
     drawn employee. ``limit`` returns that many of the kept triples, chosen uniformly.
     """
     triples = sample_triples(customers, products.select("IdProducto", "Precio"),
-                             employees.select("IdSucursal", "CodigoEmpleado"), p, seed)
-    if limit is not None:
-        # A uniform choice among the kept triples: top-k by a random key (each task
-        # keeps only its own k best, so this never gathers the whole sample).
-        triples = triples.orderBy(F.rand(seed)).limit(limit)
+                             employees.select("IdSucursal", "CodigoEmpleado"), p, seed, limit=limit)
     day_col = F.lit(day)
     return triples.select(
         day_col.alias("Fecha"),

@@ -10,13 +10,15 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructType
 
 from nightload.functions.dates import whole_months, year_range
 from nightload.operators import audit
 from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, run_together, tables
-from nightload.sources.sinks import append_run, earlier_runs, read_log, read_run, read_snapshot, write_snapshot
+from nightload.sources.schemas import SALES
+from nightload.sources.sinks import append_run, earlier_runs, modified_at, read_log, read_run, read_snapshot, write_snapshot
+from nightload.sources.versions import PartedTable
 
 FACT_COLUMNS = ["IdVenta", "Fecha", "Fecha_Entrega", "IdCanal", "IdCliente", "IdEmpleado",
                 "IdProducto", "Precio", "Cantidad"]
@@ -206,13 +208,9 @@ def running_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_log_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily summary of the count log of replaying 2020's sales as inserts, in date order."""
-    venta = tables(spark, tables_dir).venta.select("IdVenta", "Fecha")
+    venta = tables(spark, tables_dir).venta.select("Fecha")
     before = venta.where(F.col("Fecha") < F.lit(dt.date(2020, 1, 1))).agg(F.count(F.lit(1))).scalar()
-    inserted = venta.where(year_range("Fecha", 2020))
-    order = [F.col("Fecha").asc(), F.col("IdVenta").asc_nulls_last()]
-    log = audit.running_row_count(before, inserted, DEFAULT_RUN, order=order,
-                                  ts=F.col("Fecha").cast("timestamp_ntz"))
-    return audit.count_log_by_day(log)
+    return audit.daily_closing_counts(before, venta.where(year_range("Fecha", 2020)), "Fecha")
 
 
 def append_table_sizes(named_tables: list[tuple[str, DataFrame]], log_path: str, run: RunInfo) -> DataFrame:
@@ -254,6 +252,35 @@ def table_row_counts(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAUL
                               output_dir(spark, tables_dir, "table_row_counts"), run)
 
 
+FACT_SCHEMA = StructType([f for f in SALES.fields if f.name in FACT_COLUMNS])
+
+
+def fact_versions(spark: SparkSession, tables_dir: str) -> PartedTable:
+    """The versions of the fact copy, in monthly parts; version 0 is the sales table as it is loaded now.
+
+    A changed sales table starts versions of its own.
+    """
+    loaded_at = modified_at(spark, tables(spark, tables_dir).path("venta"))
+    path = f"{output_dir(spark, tables_dir, 'fact_venta')}/versions/loaded_at={loaded_at}"
+    table = PartedTable(spark, path, FACT_SCHEMA, F.date_format("Fecha", "yyyy-MM"))
+    if table.latest() is None:
+        table.write(_fact_copy(spark, tables_dir), number=0)
+    return table
+
+
+def update_parts(table: PartedTable, condition: Column, assignments: dict[str, Column], number: int | None = None,
+                 base: int | None = None) -> DataFrame:
+    """Applies ``audit.update_where`` to a version and returns the changes. Only months with a matching row are written."""
+    touched = table.parts_of(table.read(number=base).where(condition))
+    state, changes = audit.update_where(table.read(touched, base), condition, assignments)
+    table.write(state, touched, base, number)
+    return changes
+
+
+# Versions of the fact copy that the jobs below derive from version 0.
+PRICE_VERSION, MERGE_VERSION, PURGE_VERSION = 1, 2, 3
+
+
 def _price_fix_condition():
     return ((F.col("IdProducto") == F.lit(PRICE_FIX_PRODUCT))
             & F.col("Fecha").between(F.lit(PRICE_FIX_FROM), F.lit(PRICE_FIX_TO)))
@@ -261,16 +288,13 @@ def _price_fix_condition():
 
 def run_price_update(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN,
                      out_dir: str | None = None) -> dict[str, DataFrame]:
-    """Apply the price correction to the fact copy; write the new version and its audit."""
+    """Apply the price correction to the fact copy; write the months it changes and its audit."""
     out_dir = out_dir or output_dir(spark, tables_dir, "fact_venta")
-    state, changes = audit.update_where(
-        _fact_copy(spark, tables_dir), _price_fix_condition(),
-        {"Precio": F.lit(PRICE_FIX_VALUE).cast("decimal(15,3)")})
-    log, new_state = run_together(
-        lambda: append_run(audit.audit_updates(changes, UPDATE_AUDIT_COLUMNS, run),
-                           f"{out_dir}/fact_venta_cambios", run.run_id),
-        lambda: write_snapshot(state, f"{out_dir}/fact_venta_versions/run_id={run.run_id}-price"))
-    return {"state": new_state, "audit": log}
+    table = fact_versions(spark, tables_dir)
+    changes = update_parts(table, _price_fix_condition(), {"Precio": F.lit(PRICE_FIX_VALUE).cast("decimal(15,3)")},
+                           PRICE_VERSION, base=0)
+    log = append_run(audit.audit_updates(changes, UPDATE_AUDIT_COLUMNS, run), f"{out_dir}/fact_venta_cambios", run.run_id)
+    return {"state": table.read(number=PRICE_VERSION), "audit": log}
 
 
 def price_update(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,21 +311,19 @@ def audit_old_new(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_R
     """Old and new customer and product for each row of the product-code merge."""
     out_dir = output_dir(spark, tables_dir, "fact_venta")
     cond = (F.col("IdProducto") == F.lit(MERGE_FROM_PRODUCT)) & year_range("Fecha", MERGE_YEAR)
-    state, changes = audit.update_where(_fact_copy(spark, tables_dir), cond,
-                                        {"IdProducto": F.lit(MERGE_TO_PRODUCT)})
+    changes = update_parts(fact_versions(spark, tables_dir), cond, {"IdProducto": F.lit(MERGE_TO_PRODUCT)}, MERGE_VERSION, base=0)
     log = audit.audit_old_new(changes, ["Fecha"], ["IdCliente", "IdProducto"], run)
-    written = append_run(log, f"{out_dir}/fact_venta_old_new", run.run_id)
-    write_snapshot(state, f"{out_dir}/fact_venta_versions/run_id={run.run_id}-merge")
-    return written
+    return append_run(log, f"{out_dir}/fact_venta_old_new", run.run_id)
 
 
 def audit_deletes(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN) -> DataFrame:
     """Purge sales dated before 2016 from the fact copy; return the log of removed rows."""
     out_dir = output_dir(spark, tables_dir, "fact_venta")
-    remaining, log = audit.audit_deletes(_fact_copy(spark, tables_dir),
-                                         F.col("Fecha") < F.lit(PURGE_BEFORE), run)
+    table, old = fact_versions(spark, tables_dir), F.col("Fecha") < F.lit(PURGE_BEFORE)
+    touched = table.parts_of(table.read(number=0).where(old))
+    remaining, log = audit.audit_deletes(table.read(touched, 0), old, run)
     written = append_run(log, f"{out_dir}/fact_venta_bajas", run.run_id)
-    write_snapshot(remaining, f"{out_dir}/fact_venta_versions/run_id={run.run_id}-purge")
+    table.write(remaining, touched, base=0, number=PURGE_VERSION)
     return written
 
 

@@ -12,7 +12,7 @@ from nightload.operators.quality import error_events as build_events
 from nightload.operators.quality import known_values_flag, validate_rows
 from nightload.operators.sales import FEED_COLUMNS
 from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, tables
-from nightload.sources.sinks import append_run, read_log
+from nightload.sources.sinks import append_run, earlier_runs, read_log
 
 # Declared text lengths of the customer feed (characters).
 NAME_MAX, ADDRESS_MAX, PHONE_MAX = 80, 150, 30
@@ -240,15 +240,16 @@ def validate_customer_feed(spark: SparkSession, tables_dir: str, run: RunInfo =
 def error_events(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN) -> DataFrame:
     """One keyed error event per failed screen per sales feed line, appended for the run.
 
-    Ids continue after the last id stored by earlier runs. Each run also records its
+    Ids continue after the last id stored by runs of earlier dates, whatever later runs stored. Each run also records its
     last id in a one-row summary, so finding where to continue reads one row per run
     instead of every stored event.
     """
     t = tables(spark, tables_dir)
     base = output_dir(spark, tables_dir, "validation")
     ends_schema = StructType([StructField("last_id", LongType())])
-    ends = read_log(spark, f"{base}/eventos_error_fin", ends_schema)
-    last = ends.where(F.col("run_id") != run.run_id).agg(F.max("last_id")).first()[0] or 0
+    log_path = f"{base}/eventos_error_fin"
+    ends = read_log(spark, log_path, ends_schema, earlier_runs(spark, log_path, run.run_date))
+    last = ends.agg(F.max("last_id")).first()[0] or 0
     _, rejected = check_sales_feed(t.venta_novedades, t.producto)
     events = build_events(rejected, "IdVenta", sales_rule_values(), run, start=last + 1)
     written = append_run(events.drop("run_id"), f"{base}/eventos_error", run.run_id)

@@ -178,15 +178,18 @@ def repeated_customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.repeated_keys(tables(spark, tables_dir).cliente_novedades, "ID", CUSTOMER_FEED_COLUMNS)
 
 
+def feed_price() -> Column:
+    """The feed's price as a number; null unless it is one and not zero."""
+    number = F.col("Precio").try_cast("decimal(15,3)")
+    return F.when(matches(F.col("Precio"), PRICE_PATTERN) & (number != 0), number)
+
+
 def edited_loaded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded sales whose values the feed now shows differently (ignored by the load)."""
     t = tables(spark, tables_dir)
-    text = F.col("Precio")
-    feed_price = F.when(matches(text, PRICE_PATTERN) & (text.try_cast("decimal(15,3)") != 0),
-                        text.try_cast("decimal(15,3)"))
     compared = [("Fecha", "date", None), ("Fecha_Entrega", "date", None), ("IdCanal", "int", None),
                 ("IdCliente", "int", None), ("IdSucursal", "int", None), ("IdProducto", "int", None),
-                ("Precio", "money", feed_price)]
+                ("Precio", "money", feed_price())]
     return reports.edited_rows(t.venta, t.venta_novedades, "IdVenta", compared)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,13 @@ DAY_SAMPLE_ROWS = 30
 COUNT_SAMPLE_RATE = 0.003
 
 
-def sample_day_sales(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    """Up to 30 random synthetic sales for one day, for testing the daily load."""
+def sample_day_sales(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
+    """Up to 30 random synthetic sales for one day, for testing the daily load.
+
+    Every call draws other sales, unless ``seed`` is given.
+    """
     t = tables(spark, tables_dir)
+    seed = random.randrange(2**31) if seed is None else seed
     return sampling.sample_day_sales(t.cliente, t.producto, t.empleado, SAMPLE_DAY,
                                      DAY_SAMPLE_RATE, seed, DAY_SAMPLE_ROWS)
 

@@ -30,7 +30,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
-def _current(spark: SparkSession, path: str) -> str | None:
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder at ``path`` last changed, in milliseconds."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).getModificationTime()
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
     """The latest complete attempt in ``path``."""
     done = [f for f in folders(spark, path) if f.startswith("attempt=") and path_exists(spark, f"{path}/{f}/_SUCCESS")]
     return f"{path}/{done[-1]}" if done else None
@@ -54,7 +60,7 @@ def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Current version of the table at ``path``; no rows if it was never written."""
-    found = _current(spark, path)
+    found = current_folder(spark, path)
     return spark.read.schema(schema).parquet(found) if found else spark.createDataFrame([], schema)
 
 
@@ -70,7 +76,7 @@ def earlier_runs(spark: SparkSession, path: str, run_date: dt.date) -> list[str]
     of ``run_date`` itself, so a rerun starts from the same state as the first attempt.
     """
     ids = [f.removeprefix("run_id=") for f in folders(spark, path) if f.startswith("run_id=")]
-    early = [i for i in ids if i[-10:] < run_date.isoformat() and _current(spark, f"{path}/run_id={i}")]
+    early = [i for i in ids if i[-10:] < run_date.isoformat() and current_folder(spark, f"{path}/run_id={i}")]
     return sorted(early, key=lambda i: (i[-10:], i))
 
 
@@ -78,7 +84,7 @@ def read_log(spark: SparkSession, path: str, schema: StructType, run_ids: list[s
     """Current rows of all runs of a log (or of ``run_ids``), with their ``run_id``."""
     full = StructType([*schema.fields, StructField("run_id", StringType())])
     names = folders(spark, path) if run_ids is None else [f"run_id={i}" for i in run_ids]
-    found = [r for r in (_current(spark, f"{path}/{f}") for f in names if f.startswith("run_id=")) if r]
+    found = [r for r in (current_folder(spark, f"{path}/{f}") for f in names if f.startswith("run_id=")) if r]
     if not found:
         return spark.createDataFrame([], full)
     rows = spark.read.option("basePath", path).schema(full).parquet(*found)

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nightload.operators.changes import STATE_COLUMNS, entry_as_state, latest_entries
 from nightload.sources.schemas import CUSTOMER_CHANGES
-from nightload.streaming.common import (
-    file_stream, run_until_caught_up, state_exists, update_touched_buckets, write_state,
-)
+from nightload.streaming.common import file_stream, run_until_caught_up, state_table, update_state
 
 
 def initial_state(snapshot: DataFrame) -> DataFrame:
@@ -47,18 +45,19 @@ def stream_change_log(spark: SparkSession, source: str, snapshot: DataFrame, sta
     """Keep the customer state current from a streamed change log; return the state.
 
     The state table starts as the snapshot (written once, on the first run) and is
-    split into key-hash buckets; each batch rewrites only the buckets its keys fall
-    in. Applying an entry is idempotent (older or repeated positions change nothing),
+    split into key-hash buckets; each batch writes a new version, in which only the buckets
+    its keys fall in are new. Applying an entry is idempotent (older or repeated positions change nothing),
     so the result is the same whatever the batch boundaries, the arrival order or a
     replay after a failure.
     """
-    if not state_exists(spark, state_dir):
-        write_state(initial_state(snapshot), state_dir, key)
+    first = initial_state(snapshot)
+    state = state_table(spark, state_dir, first.schema, key)
+    if state.latest() is None:
+        state.write(first, number=0)
     log = file_stream(spark, source, CUSTOMER_CHANGES, max_files=max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_touched_buckets(spark, state_dir, batch, key, lambda state, b: apply_batch(state, b, key))
+        update_state(state, batch, batch_id, lambda rows, entries: apply_batch(rows, entries, key))
 
     run_until_caught_up(log, handle, checkpoint)
-    final = spark.read.parquet(state_dir)
-    return final.where(~F.col("deleted")).select(*STATE_COLUMNS)
+    return state.read().where(~F.col("deleted")).select(*STATE_COLUMNS)

@@ -62,6 +62,7 @@ def test_upsert_reuses_the_feed_partitioning(spark, tables_dir):
         plan = plan_of(upsert_customers(t.cliente, t.cliente_novedades, t.aux_localidad))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
-    # One shuffle of the master by key and one of the feed (its de-duplication by ID),
-    # which the full outer join then reuses.
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2
+    # One shuffle of the master by key and one of the feed (its de-duplication by ID), which the
+    # full outer join then reuses. The small alias table has a shuffle of its own, by two columns.
+    by_customer = re.findall(r"^Arguments: hashpartitioning\(\w+#\d+L, \d+\)", plan, re.M)
+    assert len(by_customer) == 2
