@@ -7,7 +7,8 @@ count over the distinct values instead of collecting a column into one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from nightload.functions.sequence import running_sum
 
@@ -137,3 +138,21 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def value_pattern(value: Column) -> Column:
+    """The form of a text: each run of letters as ``a``, each digit as ``9``, everything else as it is."""
+    return F.regexp_replace(F.regexp_replace(value, r"[\p{L}\p{M}]+", "a"), r"\p{Nd}", "9")
+
+
+def value_patterns(df: DataFrame) -> DataFrame:
+    """How often each pattern occurs in each text column of ``df``, with its share and first value.
+
+    All columns are profiled in one pass. Values are counted before they are shuffled, so a pattern that
+    most rows share costs one partial row per task.
+    """
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).alias("value")) for n in names])).alias("v"))
+    counts = (values.select("v.*", value_pattern(F.col("v.value")).alias("pattern")).groupBy("column_name", "pattern")
+              .agg(F.count("*").alias("rows"), F.min("value").alias("example")))
+    return counts.select("column_name", "pattern", "rows", (F.col("rows") / df.agg(F.count("*")).scalar()).alias("share"), "example")

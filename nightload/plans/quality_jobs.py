@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from nightload.functions.numbers import decimal_comma_ok, price_ok, quantity_ok
 from nightload.functions.text import AGE_PATTERN, is_blank, matches
@@ -12,6 +12,7 @@ from nightload.operators.quality import error_events as build_events
 from nightload.operators.quality import known_values_flag, validate_rows
 from nightload.operators.sales import FEED_COLUMNS
 from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, tables
+from nightload.sources.schemas import CUSTOMER_FEED, SALES_FEED
 from nightload.sources.sinks import append_run, earlier_runs, read_log
 
 # Declared text lengths of the customer feed (characters).
@@ -341,3 +342,21 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     return (venta.where(F.col("IdProducto").isNotNull()).groupBy("IdProducto")
                  .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
                  .select("IdProducto", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+def _patterns_sql(table: str, names: list[str]) -> str:
+    pattern = r"regexp_replace(regexp_replace({0}, '[\p{{L}}\p{{M}}]+', 'a', 'g'), '\p{{Nd}}', '9', 'g')"
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS column_name, {pattern.format(n)} AS pattern, count(*) AS rows, "
+        f"count(*) / (SELECT count(*) FROM {table}) AS share, min({n}) AS example FROM {table} GROUP BY 2" for n in names)
+
+
+VALUE_PATTERNS_SQL = " UNION ALL ".join(
+    _patterns_sql(table, [f.name for f in schema.fields if f.dataType == StringType()])
+    for table, schema in (("cliente_novedades", CUSTOMER_FEED), ("venta_novedades", SALES_FEED)))
+
+
+def value_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forms that the values of both feeds' text columns take, to find those that break a pattern."""
+    t = tables(spark, tables_dir)
+    return profile.value_patterns(t.cliente_novedades).unionByName(profile.value_patterns(t.venta_novedades))

@@ -14,6 +14,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+TAKEN_BACK = "-taken-back"
+
 
 def folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``, sorted; none if it doesn't exist. Other errors are raised."""
@@ -37,9 +39,23 @@ def modified_at(spark: SparkSession, path: str) -> int:
 
 
 def current_folder(spark: SparkSession, path: str) -> str | None:
-    """The latest complete attempt in ``path``."""
-    done = [f for f in folders(spark, path) if f.startswith("attempt=") and path_exists(spark, f"{path}/{f}/_SUCCESS")]
-    return f"{path}/{done[-1]}" if done else None
+    """The latest complete attempt in ``path``; None if there is none or it was taken back."""
+    done = [f for f in folders(spark, path) if f.startswith("attempt=")
+            and (f.endswith(TAKEN_BACK) or path_exists(spark, f"{path}/{f}/_SUCCESS"))]
+    return f"{path}/{done[-1]}" if done and not done[-1].endswith(TAKEN_BACK) else None
+
+
+def take_back_runs(spark: SparkSession, path: str, first_day: dt.date) -> list[str]:
+    """Makes the runs of the log at ``path`` dated ``first_day`` or later count as never written; returns their ids.
+
+    Nothing is deleted: an empty attempt marks each run, and writing the run again makes it count.
+    """
+    ids = [f.removeprefix("run_id=") for f in folders(spark, path) if f.startswith("run_id=")]
+    late = [i for i in ids if i[-10:] >= first_day.isoformat() and current_folder(spark, f"{path}/run_id={i}")]
+    for run_id in late:
+        mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/run_id={run_id}/attempt={time.time_ns():020d}{TAKEN_BACK}")
+        mark.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(mark)
+    return late
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
