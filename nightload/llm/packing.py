@@ -36,8 +36,7 @@ class WordIds:
         """The ids of each text, in bytes."""
         ids, odd = self.ids, (*SEPARATORS, *self.specials)
         if self.bytes > self.limit:
-            ids.clear()
-            self.bytes = 0
+            self.clear()
         split = [None if any(s in t for s in odd) else t.split() for t in texts]
         new = [w for w in set().union(*filter(None, split)) if w not in ids]
         for some in batched(new, 2000):  # an encoding takes far more memory than its ids
@@ -47,6 +46,11 @@ class WordIds:
         return [self._encoded([text])[0] if words is None else b"".join(map(ids.__getitem__, words))
                 for text, words in zip(texts, split)]
 
+    def clear(self) -> None:
+        """Forgets all words."""
+        self.ids.clear()
+        self.bytes = 0
+
     def _encoded(self, texts: list[str]) -> list[bytes]:
         codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(c.ids)}I", *c.ids) for c in codes]
@@ -60,13 +64,15 @@ def _word_ids(path: str, cache_bytes: int) -> WordIds:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 max_tokens: int = 4096, end_id: int = 1, cache_bytes: int = CACHE_BYTES) -> DataFrame:
+                 max_tokens: int = 4096, end_id: int = 1, cache_bytes: int = CACHE_BYTES,
+                 keep_cache: bool = True) -> DataFrame:
     """Tokenizes whole texts and cuts those of over ``max_tokens`` ids, the closing ``end_id`` included.
 
     Columns: the id, piece (from 0), start (ids of the document before it), length, and ids
     (binary, little-endian unsigned 32-bit). A null text counts as empty and is one piece that
     holds ``end_id`` alone. ``tokenizer_file`` must be readable under that path by every worker.
-    A worker keeps up to ``cache_bytes`` of words and their ids; fewer cost time.
+    A worker keeps up to ``cache_bytes`` of words and their ids; fewer cost time. ``keep_cache`` keeps
+    them for its next task too; turn it off where other work follows in the same workers.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end, step = _word_ids(tokenizer_file, cache_bytes), struct.pack("<I", end_id), 4 * max_tokens
@@ -82,6 +88,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                     pa.array([start // 4 for _, start in cuts], pa.int64()),
                     pa.array([len(x) // 4 for x in ids], pa.int64()),
                     pa.array(ids, pa.binary())], names=["id", "piece", "start", "length", "ids"])
+        if not keep_cache:
+            words.clear()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
