@@ -63,7 +63,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     _short_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(docs, path, cache_bytes=60_000_000), ["doc_id", "piece", "ids"], docs.count())
+    # Executors hold the workers of all stages, so this one leaves nothing behind.
+    return pack(token_pieces(docs, path, cache_bytes=20_000_000, keep_cache=False), ["doc_id", "piece", "ids"], docs.count())
 
 
 STAGES = [
