@@ -198,15 +198,15 @@ class SalesLoad:
     @property
     def quarantine(self) -> DataFrame:
         """One row per (accepted line, reason); raw employee code, no channel."""
-        base = self.accepted
+        none = F.lit(None).cast("struct<Cantidad:int,Motivo:int>")
+        reasons = F.array(*[F.when(cond, F.struct(quantity.cast("int").alias("Cantidad"), F.lit(reason).alias("Motivo"))).otherwise(none)
+                            for cond, quantity, reason in (
+                                (F.col("qty_missing"), F.lit(0), REASON_MISSING_QTY),
+                                (F.col("Cantidad_outlier"), F.col("Cantidad"), REASON_QTY_OUTLIER),
+                                (F.col("Precio_outlier"), F.col("Cantidad"), REASON_PRICE_OUTLIER))])
         keep = [c for c in QUARANTINE_COLUMNS if c not in ("Cantidad", "Motivo")]
-        missing = base.where(F.col("qty_missing")).select(
-            *keep, F.lit(0).alias("Cantidad"), F.lit(REASON_MISSING_QTY).alias("Motivo"))
-        qty = base.where(F.col("Cantidad_outlier")).select(
-            *keep, "Cantidad", F.lit(REASON_QTY_OUTLIER).alias("Motivo"))
-        price = base.where(F.col("Precio_outlier")).select(
-            *keep, "Cantidad", F.lit(REASON_PRICE_OUTLIER).alias("Motivo"))
-        return missing.unionByName(qty).unionByName(price)
+        lines = self.accepted.select(*keep, F.explode(F.array_compact(reasons)).alias("reason"))
+        return lines.select(*keep, "reason.*").select(*QUARANTINE_COLUMNS)
 
 
 def repair_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

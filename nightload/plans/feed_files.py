@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, tables
@@ -34,18 +36,18 @@ def sales_feed_csv(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_
     to a report for the run.
     """
     out_dir = output_dir(spark, tables_dir, "feed_files")
-    path = f"{out_dir}/venta_novedades_csv/run_id={run.run_id}"
-    delimited.write_delimited(tables(spark, tables_dir).venta_novedades, path, ",", mode="overwrite")
+    path = f"{out_dir}/venta_novedades_csv/run_id={run.run_id}/{time.time_ns():020d}"
+    delimited.write_delimited(tables(spark, tables_dir).venta_novedades, path, ",")
     rows, rejected = delimited.read_plain_csv(spark, path, SALES_FEED)
     append_run(rejected, f"{out_dir}/venta_novedades_csv_rechazadas", run.run_id)
     return rows
 
 
 def customer_feed_csv(spark: SparkSession, tables_dir: str, run: RunInfo = DEFAULT_RUN) -> DataFrame:
-    """Write the customer feed in its quoted semicolon format and read it back."""
+    """Write the customer feed in its quoted semicolon format and read it back; report malformed lines."""
     out_dir = output_dir(spark, tables_dir, "feed_files")
-    path = f"{out_dir}/cliente_novedades_csv/run_id={run.run_id}"
-    delimited.write_delimited(tables(spark, tables_dir).cliente_novedades, path, ";", quote='"',
-                              mode="overwrite")
-    rows, _ = delimited.read_quoted_csv(spark, path, CUSTOMER_FEED)
+    path = f"{out_dir}/cliente_novedades_csv/run_id={run.run_id}/{time.time_ns():020d}"
+    delimited.write_delimited(tables(spark, tables_dir).cliente_novedades, path, ";", quote='"')
+    rows, rejected = delimited.read_quoted_csv(spark, path, CUSTOMER_FEED)
+    append_run(rejected, f"{out_dir}/cliente_novedades_csv_rechazadas", run.run_id)
     return rows
