@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from nightload.functions.sequence import rank_within
 
@@ -93,6 +93,37 @@ def customer_history(snapshot: DataFrame, log: DataFrame, key: str = "IdCliente"
     return keep_history(initial_history(snapshot, key), log, key, seq)
 
 
+def dated_versions(history: DataFrame, log: DataFrame, key: str = "IdCliente", seq: str = "seq") -> DataFrame:
+    """A history's versions with ``valid_from``, the day of their log entry; null, the beginning, for snapshot rows.
+
+    Versions whose log entry has no stamp are left out, as they hold on no known day.
+    """
+    stamps = log.dropDuplicates([seq]).select(key, F.col(seq).cast("long").alias("seq_from"),
+                                              F.to_date("changed_at").alias("valid_from"))
+    return history.join(stamps, [key, "seq_from"], "left").where("seq_from IS NULL OR valid_from IS NOT NULL")
+
+
+def version_on_day(rows: DataFrame, versions: DataFrame, day: str, carry: list[str], key: str = "IdCliente") -> DataFrame:
+    """``rows`` with the columns ``carry`` of the version of their key that held on ``day``.
+
+    That is the highest ``version`` whose ``valid_from`` is on or before the day, so a late entry with
+    an early stamp counts from its stamp on. The columns are null without such a version, key or day.
+
+    The answer depends on key and day only. It is worked out once for each pair that occurs, after
+    reducing the versions to the highest of each day, so a key never has more rows to order than
+    there are days, however many rows and versions it has.
+    """
+    version = F.struct(F.col("version").alias("number"), F.struct(*carry).alias("values"))
+    starts = (versions.where(F.col(key).isNotNull()).groupBy(key, F.col("valid_from").alias(day))
+              .agg(F.max_by(version, "version").alias("held")))
+    asked = (rows.where(F.col(key).isNotNull() & F.col(day).isNotNull()).select(key, day).distinct()
+             .select(key, day, F.lit(None).cast(starts.schema["held"].dataType).alias("held")))
+    until = Window.partitionBy(key).orderBy(F.col(day).asc_nulls_first()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    held = (starts.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
+            .withColumn("held", F.max_by("held", "held.number").over(until)).where("asked").select(key, day, "held"))
+    return rows.join(held, [key, day], "left").select(*[F.col(c) for c in rows.columns], *[F.col(f"held.values.{c}") for c in carry])
+
+
 def diff_as_change_log(old: DataFrame, new: DataFrame, run, key: str = "IdCliente",
                        first_seq: int = 1) -> DataFrame:
     """Change-log entries that turn snapshot ``old`` into snapshot ``new``.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nightload.operators import changes
 from nightload.plans.common import DEFAULT_RUN, RunInfo, output_dir, tables
+from nightload.plans.sales_load import ACCEPTED_NEW_SALES_CTE, load_new_sales_job
 from nightload.sources.sinks import earlier_runs, read_run, write_snapshot
 
 _VALUES = ", ".join(changes.LOG_VALUES)
@@ -98,3 +99,29 @@ def late_change_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
                   .select("seq", "IdCliente", "op", "changed_at", "latest_before",
                           F.timestamp_diff("SECOND", F.col("changed_at"), F.col("latest_before"))
                            .alias("seconds_late")))
+
+
+SALE_CUSTOMER_VERSIONS_SQL = f"""
+WITH {ACCEPTED_NEW_SALES_CTE},
+sales AS (
+    SELECT IdVenta, Fecha, IdCliente FROM venta
+    UNION ALL SELECT IdVenta, Fecha, IdCliente FROM accepted
+),
+numbered AS (SELECT row_number() OVER () AS n, * FROM sales),
+versions AS (
+    SELECT h.*, l.changed_at::DATE AS valid_from FROM ({CUSTOMER_HISTORY_SQL}) h
+    LEFT JOIN (SELECT DISTINCT seq, changed_at FROM cliente_cambios) l ON l.seq = h.seq_from
+)
+SELECT s.IdVenta, s.Fecha, s.IdCliente, v.version, v.deleted, v.IdLocalidad, v.Marca_Baja
+FROM numbered s LEFT JOIN versions v
+    ON v.IdCliente = s.IdCliente AND (v.seq_from IS NULL OR v.valid_from <= s.Fecha)
+QUALIFY row_number() OVER (PARTITION BY s.n ORDER BY v.version DESC NULLS LAST) = 1
+"""
+
+
+def sale_customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale, today's included, with the version of its customer that held on the sale date."""
+    t, columns = tables(spark, tables_dir), ["IdVenta", "Fecha", "IdCliente"]
+    sales = t.venta.select(*columns).unionByName(load_new_sales_job(spark, tables_dir).select(*columns))
+    versions = changes.dated_versions(changes.customer_history(t.cliente, t.cliente_cambios), t.cliente_cambios)
+    return changes.version_on_day(sales, versions, "Fecha", ["version", "deleted", "IdLocalidad", "Marca_Baja"])

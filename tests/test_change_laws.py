@@ -3,7 +3,9 @@ current history versions equal the replayed state, and replay ignores storage or
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -49,3 +51,17 @@ def test_history_kept_in_two_steps_equals_one_step(spark, data_dir):
     step1 = changes.keep_history(changes.initial_history(t.cliente), first)
     step2 = changes.keep_history(step1, late)
     assert rows_of_spark(step2) == rows_of_spark(changes.customer_history(t.cliente, log))
+
+
+def test_version_on_day_follows_log_order(spark):
+    d = dt.date
+    versions = spark.createDataFrame(
+        [(1, 1, None, "master"), (1, 2, d(2020, 3, 1), "march"), (1, 3, d(2020, 2, 1), "late entry"), (1, 4, d(2020, 5, 1), "may"),
+         (2, 1, d(2020, 3, 1), "only logged"), (None, 1, None, "no key")],
+        "IdCliente long, version int, valid_from date, name string")
+    sales = [(1, d(2020, 1, 31), "master"), (1, d(2020, 2, 1), "late entry"), (1, d(2020, 4, 1), "late entry"), (1, d(2020, 5, 1), "may"),
+             (1, d(2020, 5, 1), "may"), (1, None, None), (2, d(2020, 2, 29), None), (2, d(2021, 1, 1), "only logged"),
+             (3, d(2020, 1, 1), None), (None, d(2020, 1, 1), None)]
+    rows = spark.createDataFrame([s[:2] for s in sales], "IdCliente long, Fecha date")
+    found = changes.version_on_day(rows, versions, "Fecha", ["name"])
+    assert rows_of_spark(found) == Counter(sales)
