@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 HEADER, SEPARATOR, END = "### ", ": ", "</turn>\n"
 
@@ -27,76 +23,54 @@ def reply_examples(turns: DataFrame, conv_col: str = "conv_id", turn_col: str =
                    role_col: str = "role", text_col: str = "text") -> DataFrame:
     """Formats conversations and gives every assistant turn an example of its own.
 
-    An example is the conversation from its beginning to the end of the reply; only the reply is
-    trainable. The examples of a conversation share its beginning, so each formatted turn is stored
-    once: columns conv_id, start and end (characters of the conversation), formatted, and, for an
-    assistant turn, reply_start and reply_end. The example of a reply is what stands before
-    reply_end, its trainable part what stands from reply_start on. ``example_texts`` writes them out.
+    An example is the conversation from its beginning to the end of the reply, written out; only the
+    reply is trainable. Columns: conv_id, text, reply_start and reply_end (the characters of ``text`` to
+    train on), and whole (the example holds the whole conversation). A conversation that doesn't end in
+    a reply gives one example more, without a reply, so that no turn is lost.
+
+    The examples repeat earlier turns, so they grow with the square of a conversation's length. They are
+    written one by one where their conversation was gathered: only the turns themselves are shuffled.
 
     Turns are ordered by number, then role and text, nulls first. Null texts and roles count as
     empty; rows without a conversation id form one conversation. An empty table gives no rows.
     """
     role = F.regexp_replace(escaped(F.col(role_col)), ":", r"\\:")
-    head = F.concat(F.lit(HEADER), role, F.lit(SEPARATOR))
     body = escaped(F.col(text_col))
-    order = Window.partitionBy("conv_id").orderBy("turn", "formatted").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = turns.select(
-        F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), F.concat(head, body, F.lit(END)).alias("formatted"),
-        F.char_length(head).alias("head"), F.char_length(body).alias("body"), (F.col(role_col) == "assistant").alias("reply"))
-    end = F.sum(F.char_length("formatted").cast("long")).over(order)
-    placed = rows.withColumn("end", end).withColumn("start", F.col("end") - F.char_length("formatted"))
-    reply_start = F.when(F.col("reply"), F.col("start") + F.col("head"))
-    return placed.select("conv_id", "start", "end", "formatted", reply_start.alias("reply_start"),
-                         (reply_start + F.col("body")).alias("reply_end"))
+    turn = F.struct(
+        F.col(turn_col).alias("turn"), F.concat(F.lit(HEADER), role, F.lit(SEPARATOR), body, F.lit(END)).alias("formatted"),
+        F.char_length(body).alias("body"), F.coalesce(F.col(role_col) == "assistant", F.lit(False)).alias("reply"))
+    told = (turns.select(F.col(conv_col).alias("conv_id"), turn.alias("turn"))
+            .groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns")))
+    ends = (told.select("conv_id", "turns", F.posexplode("turns").alias("at", "end"))
+            .withColumn("whole", F.col("at") == F.size("turns") - 1).where(F.col("end.reply") | F.col("whole")))
+    text = F.array_join(F.slice(F.col("turns.formatted"), F.lit(1), F.col("at") + 1), "")
+    reply_end = F.when(F.col("end.reply"), F.char_length("text") - len(END))
+    return (ends.withColumn("text", text)
+            .select("conv_id", "text", (reply_end - F.col("end.body")).alias("reply_start"), reply_end.alias("reply_end"), "whole"))
 
 
 def example_texts(examples: DataFrame) -> DataFrame:
-    """Every example written out: conv_id, text, and the span (reply_start, reply_end) to train on.
-
-    The text repeats the turns before each reply, so its size grows with the square of a
-    conversation's length. Choose the conversations to write out accordingly.
-    """
-    replies = examples.where("reply_end is not null").select("conv_id", "reply_start", "reply_end", F.col("end").alias("until"))
-    parts = examples.select(F.col("conv_id").alias("c"), "start", "formatted")
-    text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("start", "formatted"))), lambda p: p["formatted"]), "")
-    return (replies.join(parts, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("start") < F.col("until")))
-            .groupBy("conv_id", "reply_start", "reply_end").agg(text.alias("text")))
+    """The examples to train on, those with a reply: conv_id, text, and the span (reply_start, reply_end)."""
+    return examples.where("reply_end is not null").select("conv_id", "reply_start", "reply_end", "text")
 
 
 def read_back(examples: DataFrame) -> DataFrame:
     """Digests of what the formatted examples say, one row for each conversation.
 
-    Reads roles and texts back from the format: n_turns, turns_sha256 (role, newline, text, newline
-    for each turn), loss_chars and loss_sha256 (all trainable text), formatted_chars (length of the
-    formatted conversation). A conversation streams through its task turn by turn, so a very long one
-    needs no more memory than others.
+    Reads roles and texts back from the example that holds the whole conversation: n_turns,
+    turns_sha256 (role, newline, text, newline for each turn) and formatted_chars (its length); and the
+    trainable text from the example of every reply: loss_chars and loss_sha256.
     """
-    parts = r"(?s)^### ((?:[^:\\]++|\\.)*+): (.*)</turn>\n$"
-    reply = F.expr("substring(formatted, cast(reply_start - start + 1 as int), cast(reply_end - reply_start as int))")
-    kind = examples.schema["conv_id"].dataType.simpleString()
-    turns = examples.select(
-        F.col("conv_id").cast("string"), "start", F.char_length("formatted").alias("chars"),
-        unescaped(F.regexp_extract("formatted", parts, 1)).alias("role"),
-        unescaped(F.regexp_extract("formatted", parts, 2)).alias("text"), unescaped(reply).alias("loss"))
-
-    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-        now, n, chars, loss_chars, said, loss = None, 0, 0, 0, hashlib.sha256(), hashlib.sha256()
-        for rows in batches:
-            out = []
-            for conv, start, size, role, text, trained in rows.itertuples(index=False):
-                if start == 0 and n:
-                    out.append((now, n, said.hexdigest(), loss_chars, loss.hexdigest(), chars))
-                    n, chars, loss_chars, said, loss = 0, 0, 0, hashlib.sha256(), hashlib.sha256()
-                now, n, chars = conv, n + 1, chars + size
-                said.update(f"{role}\n{text}\n".encode())
-                if trained is not None:
-                    loss.update(trained.encode())
-                    loss_chars += len(trained)
-            yield pd.DataFrame(out, columns=names)
-        if n:
-            yield pd.DataFrame([(now, n, said.hexdigest(), loss_chars, loss.hexdigest(), chars)], columns=names)
-
-    found = turns.repartition("conv_id").sortWithinPartitions("conv_id", "start").mapInPandas(
-        digests, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-    return found.withColumn("conv_id", F.col("conv_id").cast(kind))
+    parts = r"(?s)^### ((?:[^:\\]++|\\.)*+): (.*)$"
+    turns = F.filter(F.split("text", END), lambda t: t != "")
+    said = F.transform(turns, lambda t: F.concat(
+        unescaped(F.regexp_extract(t, parts, 1)), F.lit("\n"), unescaped(F.regexp_extract(t, parts, 2)), F.lit("\n")))
+    whole = F.struct(F.size(turns).cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+                     F.char_length("text").cast("long").alias("formatted_chars"))
+    reply = unescaped(F.expr("substring(text, reply_start + 1, reply_end - reply_start)"))
+    read = examples.select("conv_id", F.when(F.col("whole"), whole).alias("whole"),
+                           F.when(F.col("reply_end").isNotNull(), F.struct("reply_end", reply.alias("reply"))).alias("loss"))
+    found = read.groupBy("conv_id").agg(F.max("whole").alias("whole"), F.sort_array(F.collect_list("loss")).alias("loss"))
+    loss = F.array_join("loss.reply", "")
+    return found.select("conv_id", "whole.n_turns", "whole.turns_sha256", F.char_length(loss).cast("long").alias("loss_chars"),
+                        F.sha2(loss, 256).alias("loss_sha256"), "whole.formatted_chars")
