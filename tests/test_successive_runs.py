@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from nightload.plans import change_jobs
+from nightload.plans import change_jobs, daily_load
 from nightload.plans.audit_jobs import append_table_sizes
 from nightload.plans.daily_load import load_days, run_daily_load
 from nightload.run import DEFAULT_RUN, RunInfo
@@ -85,3 +85,16 @@ def test_malformed_customer_line_is_reported(spark, data_dir, scratch):
     report = read_log(spark, f"{scratch}/out/cliente_lineas_invalidas", delimited.read_quoted_csv(
         spark, feed, CUSTOMER_FEED)[1].schema)
     assert report.count() == 1
+
+
+def test_days_share_the_work_on_their_cumulative_feeds(spark, scratch, data_dir, monkeypatch):
+    """However many days are loaded, the customers are cleaned and the stored sales left out once."""
+    calls = []
+    for name in ("clean_customer_feed", "new_rows"):
+        def counted(*args, name=name, of=getattr(daily_load, name), **kwargs):
+            calls.append(name)
+            return of(*args, **kwargs)
+        monkeypatch.setattr(daily_load, name, counted)
+    report = load_days(spark, os.path.join(data_dir, "sf0.001"), scratch, dt.date(2021, 1, 1), 2)
+    assert report.count() == 26
+    assert sorted(calls) == ["clean_customer_feed", "new_rows"]
