@@ -10,7 +10,7 @@ import re
 
 import pytest
 
-from nightload.operators.sales import load_new_sales
+from nightload.operators.sales import load_new_sales, sale_outlier_flag, screen_outliers
 from nightload.plans import change_jobs, customers, quality_jobs, reports, sales_load
 from nightload.sources.tables import Tables
 
@@ -66,3 +66,11 @@ def test_upsert_reuses_the_feed_partitioning(spark, tables_dir):
     # full outer join then reuses. The small alias table has a shuffle of its own, by two columns.
     by_customer = re.findall(r"^Arguments: hashpartitioning\(\w+#\d+L, \d+\)", plan, re.M)
     assert len(by_customer) == 2
+
+
+def test_many_sales_are_screened_without_gathering_a_product(spark):
+    sales = spark.range(2_000_000).selectExpr("id AS IdVenta", "int(id % 3) AS IdProducto", "1 AS Cantidad", "if(id = 7, -1, 2) AS Precio")
+    flagged = sale_outlier_flag(screen_outliers(sales))
+    plan = plan_of(flagged)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r.IdVenta for r in flagged.where("Outlier = 0").collect()] == [7]
