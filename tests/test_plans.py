@@ -10,7 +10,7 @@ import re
 
 import pytest
 
-from nightload.operators.sales import load_new_sales, sale_outlier_flag, screen_outliers
+from nightload.operators.sales import load_new_sales, new_rows_of_batch, sale_outlier_flag, screen_outliers
 from nightload.plans import change_jobs, customers, quality_jobs, reports, sales_load
 from nightload.sources.tables import Tables
 
@@ -74,3 +74,20 @@ def test_many_sales_are_screened_without_gathering_a_product(spark):
     plan = plan_of(flagged)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert [r.IdVenta for r in flagged.where("Outlier = 0").collect()] == [7]
+
+
+def test_keys_found_for_a_large_batch_are_not_sorted_again(spark):
+    batch, loaded = (spark.createDataFrame([(k,) for k in keys], "IdVenta long") for keys in ([1, 1, 2, 3, 3, None], [1, 1, 4, None]))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        fresh = new_rows_of_batch(batch, loaded)
+        plan = plan_of(fresh)
+        assert sorted(str(r.IdVenta) for r in fresh.collect()) == ["2", "3", "3", "None"]
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    # The loaded keys, the batch's keys and its lines are sorted once each.
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.M)) == 3
