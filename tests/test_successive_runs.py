@@ -13,10 +13,11 @@ from nightload.plans.audit_jobs import append_table_sizes
 from nightload.plans.daily_load import load_days, run_daily_load
 from nightload.run import DEFAULT_RUN, RunInfo
 from nightload.sources import delimited
-from nightload.sources.schemas import CUSTOMER_FEED
+from nightload.sources.schemas import CUSTOMER_FEED, SALES_FEED
 from nightload.sources.sinks import read_log
 from nightload.sources.tables import read_table
 from tests.oracle import duck, rows_of_duck, rows_of_spark
+from tests.test_versions import line
 
 NEXT_RUN = RunInfo("etl", dt.datetime(2021, 1, 2), dt.date(2021, 1, 2))
 
@@ -98,3 +99,28 @@ def test_days_share_the_work_on_their_cumulative_feeds(spark, scratch, data_dir,
     report = load_days(spark, os.path.join(data_dir, "sf0.001"), scratch, dt.date(2021, 1, 1), 2)
     assert report.count() == 26
     assert sorted(calls) == ["clean_customer_feed", "new_rows"]
+
+
+def test_a_day_takes_only_what_the_day_before_left_open(spark, scratch, data_dir, monkeypatch):
+    """Lines already loaded and customers already applied aren't compared again on later days."""
+    for name in ("cliente", "aux_localidad", "venta", "producto"):
+        read_table(spark, f"{data_dir}/sf0.001", name).limit(0).write.parquet(f"{scratch}/tables/{name}.parquet")
+    # Sale 2 comes with an unreadable price first and is sent again; sale 1 comes again after it was loaded.
+    lines = [line(1, "2021-01-01"), line(2, "2021-01-01", "N/A"), line(None, "2021-01-01"), line(2, "2021-01-02"),
+             line(3, "2021-01-02"), line(4, "2021-01-03"), line(1, "2021-01-03")]
+    spark.createDataFrame(lines, SALES_FEED).write.parquet(f"{scratch}/tables/venta_novedades.parquet")
+    days = {1: (1, 1), 2: (1, 1), 3: (2, 2), 4: (1, 3)}
+    customers = [{"ID": k, "Fecha_Alta": dt.date(2021, 1, a), "Fecha_Ultima_Modificacion": dt.date(2021, 1, b)} for k, (a, b) in days.items()]
+    spark.createDataFrame([tuple(c.get(f.name) for f in CUSTOMER_FEED.fields) for c in customers], CUSTOMER_FEED).write.parquet(
+        f"{scratch}/tables/cliente_novedades.parquet")
+    taken = {"upsert": [], "load_new_sales": []}
+    for name, place in (("upsert", 1), ("load_new_sales", 0)):
+        def counted(*args, name=name, place=place, of=getattr(daily_load, name), **kwargs):
+            taken[name].append(args[place].count())
+            return of(*args, **kwargs)
+        monkeypatch.setattr(daily_load, name, counted)
+    report = {(r.dia.day, r.metric): r.value for r in load_days(spark, f"{scratch}/tables", f"{scratch}/out", dt.date(2021, 1, 1), 3).collect()}
+    assert taken == {"upsert": [2, 1, 1], "load_new_sales": [3, 4, 4]}
+    for metric, values in {"sales_new": [2, 3, 2], "sales_rejected": [1, 1, 0], "sales_total": [2, 5, 7],
+                           "customers_inserted": [2, 1, 1], "customers_unmapped": [2, 3, 4], "customers_after": [2, 3, 4]}.items():
+        assert [report[day, metric] for day in (1, 2, 3)] == values
