@@ -2,22 +2,48 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import batched
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Memory that the ids of known words may take in a worker, and what an entry takes beside word and ids.
 CACHE_BYTES, ENTRY_BYTES = 200_000_000, 190
 #: White space to str.split() that the tokenizer takes for characters.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: The rules that bring a text into parts for the vocabulary; words of PLAIN are cut into PARTS in the same way.
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PRE_TOKENIZERS = [{"type": "Split", "pattern": {"Regex": SPLIT}, "behavior": "Removed", "invert": True},
+                  {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+#: Lower-case Latin and Cyrillic letters that NFC keeps, and common punctuation.
+LETTERS, MARKS = "a-zß-öø-ʯа-џ", r"!-/:-@\[-`{-~¡¿«»‘’“”–—…"
+PLAIN = re.compile(f"[{LETTERS}0-9{MARKS}]+")
+PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[0-9]|[{MARKS}]+")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class Codes(dict):
+    """Finds the value of a missing key with ``find`` and keeps it."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.find(key)
+        return value
 
 
 class WordIds:
@@ -26,34 +52,47 @@ class WordIds:
     The vocabulary never joins characters across white space, so a text's ids are those of its
     words in a row, and a frequent word needs to be encoded only once by a worker. The cache
     starts anew when it has taken ``limit`` bytes.
+
+    Encoding a word takes most of its time for the tokenizer's general rules of normalising and
+    splitting. So plain words are split here, and the vocabulary gets their parts. Other words, and
+    all words if the tokenizer has other rules, are encoded by the tokenizer as a whole.
     """
 
     def __init__(self, tokenizer: Tokenizer, limit: int):
-        self.tokenizer, self.limit, self.ids, self.bytes = tokenizer, limit, {}, 0
-        self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer, self.model, self.limit = tokenizer, tokenizer.model, limit
+        self.ids, self.bytes = Codes(self._word), 0
+        rules = json.loads(tokenizer.to_str())
+        self.specials = [t["content"] for t in rules["added_tokens"]]
+        self.splits = (rules["normalizer"] == {"type": "Sequence", "normalizers": NORMALIZERS}
+                       and rules["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": PRE_TOKENIZERS}
+                       and not any(t["normalized"] for t in rules["added_tokens"]))
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_chars = {c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0x21, 0x2030)) if PLAIN.match(c)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in bytes."""
-        ids, odd = self.ids, (*SEPARATORS, *self.specials)
+        known, odd = self.ids.__getitem__, (*SEPARATORS, *self.specials)
         if self.bytes > self.limit:
             self.clear()
-        split = [None if any(s in t for s in odd) else t.split() for t in texts]
-        new = [w for w in set().union(*filter(None, split)) if w not in ids]
-        for some in batched(new, 2000):  # an encoding takes far more memory than its ids
-            for word, code in zip(some, self._encoded(list(some))):
-                ids[word] = code
-                self.bytes += len(word) + len(code) + ENTRY_BYTES
-        return [self._encoded([text])[0] if words is None else b"".join(map(ids.__getitem__, words))
-                for text, words in zip(texts, split)]
+        return [self._encoded(t) if any(s in t for s in odd) else b"".join(map(known, t.split())) for t in texts]
 
     def clear(self) -> None:
         """Forgets all words."""
         self.ids.clear()
         self.bytes = 0
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(c.ids)}I", *c.ids) for c in codes]
+    def _word(self, word: str) -> bytes:
+        lower = word.lower()
+        if self.splits and PLAIN.fullmatch(lower):
+            parts = [p if p.isascii() else "".join(map(self.byte_chars.__getitem__, p)) for p in PARTS.findall(lower)]
+            code = _packed([token.id for p in parts for token in self.model.tokenize(p)])
+        else:
+            code = self._encoded(word)
+        self.bytes += len(word) + len(code) + ENTRY_BYTES
+        return code
+
+    def _encoded(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 @cache

@@ -9,7 +9,7 @@ import zlib
 
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from nightload.llm import jobs, language, mixing, packing, quality
 
@@ -144,6 +144,43 @@ def test_a_full_cache_starts_anew(limit):
     assert all("<" not in w for w in words.ids)
 
 
+class Recorder:
+    """A tokenizer that notes which texts it encodes as a whole."""
+
+    def __init__(self, own: Tokenizer):
+        self.own, self.texts = own, []
+
+    def __getattr__(self, name):
+        return getattr(self.own, name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += texts
+        return self.own.encode_batch_fast(texts, **options)
+
+
+def test_plain_words_skip_the_general_rules():
+    own = Recorder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    text = "Don't stop: ÉTÉ, Straße (12,5 %) «мир» x_y... ΣΑΣ e\u0301t 数"
+    assert packing.WordIds(own, 1000).encode([text]) == [struct.pack(f"<{len(c)}I", *c) for c in [own.encode(text, add_special_tokens=False).ids]]
+    assert own.texts == ["ΣΑΣ", "e\u0301t", "数"]
+
+
+def test_words_of_any_character_have_the_tokenizer_s_ids():
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = packing.WordIds(own, 10**9)
+    chars = [chr(c) for c in [*range(0x3100), *range(0xFB00, 0x10000)]]
+    texts = [f"{c} A{c}b1{c}'S{c}{c}.{c}'{c}É" for c in chars]
+    expected = [c.ids for c in own.encode_batch_fast(texts, add_special_tokens=False)]
+    wrong = [c for c, ids, code in zip(chars, expected, words.encode(texts)) if code != struct.pack(f"<{len(ids)}I", *ids)]
+    assert wrong == []
+
+
+def test_another_tokenizer_s_rules_are_kept():
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    own.normalizer = normalizers.NFC()
+    assert packing.WordIds(own, 1000).encode(["Ab aB"]) == [struct.pack(f"<{len(c)}I", *c) for c in [own.encode("Ab aB").ids]]
+
+
 @pytest.mark.parametrize("limit", [1, 3, 1000])
 def test_open_bins_take_the_best_fit(limit):
     rng, bins, free = random.Random(limit), packing.OpenBins(50, limit), {}
